@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.functions import clocks
+from kibitz.operators.detect import percentile_disc
 
 THINK_TIME_BASE_SECONDS = 600
 
@@ -106,3 +107,77 @@ def cohort_think_times(side_rows: DataFrame, roster: DataFrame, confirmed: DataF
     return humans.join(marked, "player", "left").select(
         F.when(F.col("is_cheater"), "cheater").otherwise("other").alias("cohort"),
         "player", "game_id", "mean", "stddev")
+
+
+def summary_rows(bot_own: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+    """Own-side think-time rows of bots (cohort 'bot') and of humans by cohort."""
+    bots = bot_own.select(F.lit("bot").alias("cohort"), "player", "game_id", "mean", "stddev")
+    return bots.unionByName(cohort_rows.select("cohort", "player", "game_id", "mean", "stddev"))
+
+
+def think_time_cohort_summary(rows: DataFrame) -> DataFrame:
+    """Per cohort and statistic: n, exact p25/p50/p75, mean and sample deviation, leaving
+    out rows whose mean and stddev are both 0."""
+    kept = rows.where(~((F.col("mean") == 0) & (F.col("stddev") == 0)))
+    long = kept.select("cohort", "mean", "stddev").unpivot(
+        ["cohort"], ["mean", "stddev"], "statistic", "value")
+    return long.groupBy("cohort", "statistic").agg(
+        F.count("value").alias("n"),
+        percentile_disc("value", 0.25).alias("p25"), percentile_disc("value", 0.5).alias("p50"),
+        percentile_disc("value", 0.75).alias("p75"),
+        F.avg("value").alias("avg"), F.stddev_samp("value").alias("sd"))
+
+
+def low_variance_thinkers(bot_own: DataFrame, cohort_rows: DataFrame, min_games: int = 10) -> DataFrame:
+    """Humans whose median stddev/mean ratio is at most the bots' lower-median ratio."""
+    ratio = F.col("stddev") / F.col("mean")
+    reference = bot_own.where(F.col("mean") > 0).select(ratio.alias("ratio")).agg(
+        percentile_disc("ratio", 0.5)).scalar()
+    per_player = cohort_rows.where(F.col("mean") > 0).select("player", "cohort", ratio.alias("ratio")) \
+        .groupBy("player", "cohort").agg(F.count(F.lit(1)).alias("games"),
+                                         percentile_disc("ratio", 0.5).alias("median_ratio"))
+    return per_player.where((F.col("games") >= min_games) & (F.col("median_ratio") <= reference))
+
+
+MOVE_TIME_BUCKETS = [(0, 0, "0"), (1, 1, "1"), (2, 2, "2"), (3, 4, "3-4"), (5, 9, "5-9"),
+                     (10, 19, "10-19"), (20, 59, "20-59")]
+SLOWEST_BUCKET = "60+"
+
+
+def labelled_move_times(games: DataFrame, roster: DataFrame, confirmed: DataFrame,
+                        base_seconds: int = THINK_TIME_BASE_SECONDS) -> DataFrame:
+    """Every move time of every side in games of the base time, numbered from 1, with the
+    side's cohort: 'bot' for roster accounts, else 'cheater' or 'other'."""
+    readings = think_time_games(games, base_seconds).select(
+        "white", "black", clocks.clock_readings(F.col("movetext")).alias("readings"))
+    sides = readings.select(F.inline(F.array(
+        F.struct(F.col("white").alias("player"),
+                 clocks.side_readings(F.col("readings"), 0).alias("clock")),
+        F.struct(F.col("black").alias("player"),
+                 clocks.side_readings(F.col("readings"), 1).alias("clock")))))
+    sides = sides.select("player", clocks.move_times(F.col("clock")).alias("times"))
+    labels = roster.select("player", F.lit("bot").alias("label")).unionByName(
+        confirmed.select("player").distinct().join(roster.select("player"), "player", "left_anti")
+        .select("player", F.lit("cheater").alias("label")))
+    labelled = sides.join(labels, "player", "left").select(
+        F.coalesce("label", F.lit("other")).alias("cohort"), "times")
+    return labelled.select("cohort", F.posexplode("times").alias("pos", "seconds")).select(
+        "cohort", (F.col("pos") + 1).cast("int").alias("move_no"), "seconds")
+
+
+def think_time_by_move_number(move_times: DataFrame) -> DataFrame:
+    return move_times.groupBy("cohort", "move_no").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("seconds").alias("mean_seconds"),
+        F.stddev_samp("seconds").alias("stddev_seconds"))
+
+
+def move_time_histogram(move_times: DataFrame) -> DataFrame:
+    bucket = None
+    for low, high, label in MOVE_TIME_BUCKETS:
+        hit = (F.col("seconds") >= low) & (F.col("seconds") <= high)
+        bucket = F.when(hit, label) if bucket is None else bucket.when(hit, label)
+    bucket = bucket.otherwise(SLOWEST_BUCKET)
+    counts = move_times.groupBy("cohort", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("cohort").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "cohort").select(
+        "cohort", "bucket", "n", (F.col("n") / F.col("total")).alias("share"))

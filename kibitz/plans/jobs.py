@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.operators import (accounts, archive, cohorts, detect, players, records, reports,
-                              think_time)
+from kibitz.operators import (accounts, analytics, archive, cohorts, detect, players, records,
+                              reports, think_time)
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
 from kibitz.sources import tables
@@ -261,3 +261,124 @@ def export_games_by_time_control(spark: SparkSession, tables_dir: str,
     back = spark.read.schema(records.GAMES_SCHEMA).parquet(output_dir)
     return back.select(*records.GAME_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- analytics over all games
+def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results between every pair of players who met."""
+    return analytics.head_to_head(FairPlayStages(spark, tables_dir).games)
+
+
+def win_farming_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs where one player keeps beating the same opponent and banks rating from it."""
+    return analytics.win_farming_pairs(FairPlayStages(spark, tables_dir).games)
+
+
+def upset_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, wins against opponents rated at least 400 points higher."""
+    return analytics.upset_wins(FairPlayStages(spark, tables_dir).sides)
+
+
+def abandonment_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, how often games are lost by abandoning or on time."""
+    return analytics.abandonment_rates(FairPlayStages(spark, tables_dir).sides)
+
+
+def opening_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results by opening code."""
+    return analytics.opening_results(FairPlayStages(spark, tables_dir).games)
+
+
+def time_control_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, results and terminations per time control."""
+    return analytics.time_control_results(FairPlayStages(spark, tables_dir).games)
+
+
+def rating_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's rating path over the month."""
+    return analytics.rating_trajectories(FairPlayStages(spark, tables_dir).sides)
+
+
+def longest_win_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive wins per player."""
+    return analytics.longest_win_streaks(FairPlayStages(spark, tables_dir).sides)
+
+
+def bot_game_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily game volume and the share of games involving bots."""
+    stages = FairPlayStages(spark, tables_dir)
+    return analytics.bot_game_share_daily(stages.games, stages.sides)
+
+
+def player_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games and results per player and UTC day."""
+    return analytics.player_daily_activity(FairPlayStages(spark, tables_dir).sides)
+
+
+def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's games split into sessions at pauses over 30 minutes."""
+    return analytics.player_sessions(FairPlayStages(spark, tables_dir).sides)
+
+
+def rating_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating points each player lost to confirmed cheaters."""
+    stages = FairPlayStages(spark, tables_dir)
+    return analytics.rating_refunds(stages.sides, stages.confirmed)
+
+
+def cheater_exposure_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each skill band met and lost to confirmed cheaters in slow games."""
+    stages = FairPlayStages(spark, tables_dir)
+    return analytics.cheater_exposure_by_band(stages.player_game_rows, stages.bands, stages.confirmed)
+
+
+def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per player: roster, metrics, band, suspicion and account status."""
+    s = FairPlayStages(spark, tables_dir)
+    return analytics.player_profiles(s.histories, s.bot_roster, s.metrics, s.bands, s.suspects,
+                                     s.lookup_outcomes, s.confirmed)
+
+
+def clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games whose clock readings are impossible under their own time control."""
+    return analytics.clock_anomalies(FairPlayStages(spark, tables_dir).games)
+
+
+def approx_daily_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct players per day, with exact game counts."""
+    stages = FairPlayStages(spark, tables_dir)
+    return analytics.approx_daily_distinct_players(stages.games, stages.sides)
+
+
+def approx_top_players_by_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most active players by games played."""
+    return analytics.top_players_by_games(FairPlayStages(spark, tables_dir).sides)
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of game ratings in slow games."""
+    return analytics.approx_rating_quantiles(FairPlayStages(spark, tables_dir).player_game_rows)
+
+
+# ---------------------------------------------------------------- think-time comparisons
+def think_time_cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Think-time level and steadiness of bots, confirmed cheaters and other humans."""
+    stages = FairPlayStages(spark, tables_dir)
+    rows = think_time.summary_rows(stages.bot_own_side, stages.cohort_think_times)
+    return think_time.think_time_cohort_summary(rows)
+
+
+def low_variance_thinkers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Humans whose move times stay as steady as a typical bot's."""
+    stages = FairPlayStages(spark, tables_dir)
+    return think_time.low_variance_thinkers(stages.bot_own_side, stages.cohort_think_times)
+
+
+def think_time_by_move_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average time per move by move number for bots, cheaters and other humans."""
+    return think_time.think_time_by_move_number(FairPlayStages(spark, tables_dir).labelled_move_times)
+
+
+def move_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of single move times by cohort."""
+    return think_time.move_time_histogram(FairPlayStages(spark, tables_dir).labelled_move_times)

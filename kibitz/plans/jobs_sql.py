@@ -430,3 +430,231 @@ def statements() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+# ---------------------------------------------------------------- analytics over all games
+SIDES_CTE = CONFIRMED_CTE + """,
+sides AS (
+  SELECT game_id, played_at, termination, white AS player, black AS opponent,
+    winner = 'white' AS won, winner = 'black' AS lost, winner = 'draw' AS drew,
+    white_elo AS own_elo, black_elo AS opp_elo, white_rating_diff AS own_diff, white_is_bot AS own_bot
+  FROM games
+  UNION ALL
+  SELECT game_id, played_at, termination, black, white,
+    winner = 'black', winner = 'white', winner = 'draw',
+    black_elo, white_elo, black_rating_diff, black_is_bot
+  FROM games
+)"""
+
+HEAD_TO_HEAD_RECORDS_SQL = _with(GAMES_CTE, """
+SELECT least(white, black) AS player_a, greatest(white, black) AS player_b, count(*) AS games,
+  count(*) FILTER (WHERE (winner = 'white' AND white = least(white, black))
+                      OR (winner = 'black' AND black = least(white, black))) AS a_wins,
+  count(*) FILTER (WHERE (winner = 'white' AND white = greatest(white, black))
+                      OR (winner = 'black' AND black = greatest(white, black))) AS b_wins,
+  count(*) FILTER (WHERE winner = 'draw') AS draws,
+  count(*) FILTER (WHERE white = least(white, black)) AS a_white
+FROM games GROUP BY 1, 2""")
+
+WIN_FARMING_PAIRS_SQL = _with(GAMES_CTE, """
+SELECT p.winner, p.loser, g.games, p.wins, p.gained FROM (
+  SELECT CASE winner WHEN 'white' THEN white ELSE black END AS winner,
+         CASE winner WHEN 'white' THEN black ELSE white END AS loser,
+         count(*) AS wins,
+         CAST(coalesce(sum(CASE winner WHEN 'white' THEN white_rating_diff ELSE black_rating_diff END), 0) AS BIGINT) AS gained
+  FROM games WHERE winner IN ('white', 'black') GROUP BY 1, 2) p
+JOIN (SELECT least(white, black) AS a, greatest(white, black) AS b, count(*) AS games
+      FROM games GROUP BY 1, 2) g
+  ON g.a = least(p.winner, p.loser) AND g.b = greatest(p.winner, p.loser)
+WHERE p.wins >= 5 AND p.wins >= 0.8 * g.games""")
+
+UPSET_WINS_SQL = _with(SIDES_CTE, """
+SELECT player, count(*) FILTER (WHERE won AND opp_elo - own_elo >= 400) AS upsets,
+  count(*) AS rated_games,
+  CAST(max(opp_elo - own_elo) FILTER (WHERE won AND opp_elo - own_elo >= 400) AS INTEGER) AS largest_gap
+FROM sides WHERE own_elo IS NOT NULL AND opp_elo IS NOT NULL
+GROUP BY player HAVING count(*) FILTER (WHERE won AND opp_elo - own_elo >= 400) > 0""")
+
+ABANDONMENT_RATES_SQL = _with(SIDES_CTE, """
+SELECT player, count(*) AS games, count(*) FILTER (WHERE lost) AS losses,
+  count(*) FILTER (WHERE lost AND termination = 'Abandoned') AS abandoned_losses,
+  count(*) FILTER (WHERE lost AND termination = 'Time forfeit') AS timeout_losses,
+  count(*) FILTER (WHERE lost AND termination = 'Abandoned') / count(*) AS abandon_share
+FROM sides GROUP BY player""")
+
+OPENING_RESULTS_SQL = _with(GAMES_CTE, """
+SELECT eco, count(*) AS games, count(*) FILTER (WHERE winner = 'white') AS white_wins,
+  count(*) FILTER (WHERE winner = 'black') AS black_wins, count(*) FILTER (WHERE winner = 'draw') AS draws,
+  count(*) FILTER (WHERE winner IS NULL) AS unfinished,
+  (count(*) FILTER (WHERE winner = 'white') + 0.5 * count(*) FILTER (WHERE winner = 'draw')) / count(*) AS white_score
+FROM games WHERE regexp_matches(eco, '^[A-E][0-9]{2}$') GROUP BY eco""")
+
+TIME_CONTROL_RESULTS_SQL = _with(GAMES_CTE, """
+SELECT base_seconds, increment, count(*) AS games, count(*) FILTER (WHERE winner = 'white') AS white_wins,
+  count(*) FILTER (WHERE winner = 'black') AS black_wins, count(*) FILTER (WHERE winner = 'draw') AS draws,
+  count(*) FILTER (WHERE winner IS NULL) AS unfinished,
+  count(*) FILTER (WHERE termination = 'Time forfeit') AS time_forfeits,
+  count(*) FILTER (WHERE termination = 'Abandoned') AS abandoned,
+  count(*) FILTER (WHERE termination = 'Rules infraction') AS rules_infractions,
+  count(*) FILTER (WHERE white_is_bot OR black_is_bot) AS bot_games
+FROM games GROUP BY base_seconds, increment""")
+
+RATING_TRAJECTORIES_SQL = _with(SIDES_CTE, """
+SELECT player, arg_min(own_elo, (played_at, game_id)) AS first_rating,
+  arg_max(own_elo, (played_at, game_id)) AS last_rating, min(own_elo) AS min_rating,
+  max(own_elo) AS max_rating, count(*) AS rated_games, CAST(sum(own_diff) AS BIGINT) AS net_change
+FROM sides WHERE played_at IS NOT NULL AND own_elo IS NOT NULL GROUP BY player""")
+
+LONGEST_WIN_STREAKS_SQL = _with(SIDES_CTE, """,
+ordered AS (
+  SELECT player, game_id, played_at, coalesce(won, false) AS won,
+    row_number() OVER (PARTITION BY player ORDER BY played_at, game_id) AS k,
+    sum(CASE WHEN coalesce(won, false) THEN 0 ELSE 1 END)
+      OVER (PARTITION BY player ORDER BY played_at, game_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM sides WHERE played_at IS NOT NULL
+),
+runs AS (
+  SELECT player, grp, count(*) AS len, arg_min(played_at, k) AS started
+  FROM ordered WHERE won GROUP BY player, grp
+),
+best AS (
+  SELECT player, max(len) AS longest, arg_min(started, (-len, started)) AS started
+  FROM runs GROUP BY player
+)
+SELECT o.player, count(*) AS games, CAST(coalesce(max(b.longest), 0) AS INTEGER) AS longest_streak,
+  max(b.started) AS streak_started_at
+FROM ordered o LEFT JOIN best b USING (player) GROUP BY o.player""")
+
+BOT_GAME_SHARE_DAILY_SQL = _with(SIDES_CTE, """
+SELECT d.day, d.games, d.bot_games, d.bot_vs_bot, d.bot_games / d.games AS share, p.players
+FROM (SELECT CAST(played_at AS DATE) AS day, count(*) AS games,
+             count(*) FILTER (WHERE white_is_bot OR black_is_bot) AS bot_games,
+             count(*) FILTER (WHERE white_is_bot AND black_is_bot) AS bot_vs_bot
+      FROM games WHERE played_at IS NOT NULL GROUP BY 1) d
+JOIN (SELECT CAST(played_at AS DATE) AS day, count(DISTINCT player) AS players
+      FROM sides WHERE played_at IS NOT NULL GROUP BY 1) p USING (day)""")
+
+PLAYER_DAILY_ACTIVITY_SQL = _with(SIDES_CTE, """
+SELECT player, CAST(played_at AS DATE) AS day, count(*) AS games,
+  count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE lost) AS losses,
+  count(*) FILTER (WHERE drew) AS draws, count(*) FILTER (WHERE own_bot) AS bot_games,
+  CAST(floor(date_diff('second', min(played_at), max(played_at)) / 60) AS BIGINT) AS minutes_span
+FROM sides WHERE played_at IS NOT NULL GROUP BY 1, 2""")
+
+PLAYER_SESSIONS_SQL = _with(SIDES_CTE, """,
+gaps AS (
+  SELECT player, game_id, played_at, won, drew,
+    CASE WHEN lag(played_at) OVER w IS NULL
+           OR date_diff('second', lag(played_at) OVER w, played_at) > 1800 THEN 1 ELSE 0 END AS starts
+  FROM sides WHERE played_at IS NOT NULL
+  WINDOW w AS (PARTITION BY player ORDER BY played_at, game_id)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY player ORDER BY played_at, game_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM gaps
+)
+SELECT player, CAST(session_no AS INTEGER) AS session_no, min(played_at) AS started_at,
+  max(played_at) AS ended_at, count(*) AS games,
+  CAST(count(*) FILTER (WHERE won) + 0.5 * count(*) FILTER (WHERE drew) AS DOUBLE) AS score
+FROM numbered GROUP BY player, session_no""")
+
+RATING_REFUNDS_SQL = _with(SIDES_CTE, """
+SELECT player, count(*) AS games, CAST(-sum(own_diff) AS BIGINT) AS points, max(played_at) AS last_played_at
+FROM sides
+WHERE opponent IN (SELECT player FROM confirmed) AND player NOT IN (SELECT player FROM confirmed)
+  AND own_diff < 0
+GROUP BY player""")
+
+CHEATER_EXPOSURE_BY_BAND_SQL = _with(SIDES_CTE, """
+SELECT b.band, count(*) AS player_games,
+  count(*) FILTER (WHERE r.opponent IN (SELECT player FROM confirmed)) AS vs_cheater,
+  count(*) FILTER (WHERE r.opponent IN (SELECT player FROM confirmed) AND r.outcome = 0) AS lost_vs_cheater,
+  CAST(coalesce(-sum(r.rating_diff) FILTER (WHERE r.opponent IN (SELECT player FROM confirmed)
+                                              AND r.outcome = 0 AND r.rating_diff < 0), 0) AS BIGINT) AS points_lost
+FROM pgr r JOIN banded b ON b.player = r.player
+WHERE NOT r.is_bot AND r.player NOT IN (SELECT player FROM confirmed) AND b.band IS NOT NULL
+GROUP BY b.band""")
+
+PLAYER_PROFILES_SQL = _with(SIDES_CTE, """
+SELECT h.player, h.player IN (SELECT player FROM roster) AS on_roster,
+  m.games_played, m.win_rate, m.avg_elo, m.elo_increment, m.band,
+  coalesce(s.flagged, false) AS flagged, coalesce(s.offender, false) AS offender,
+  o.status AS lookup_status, o.tos_violation,
+  h.player IN (SELECT player FROM confirmed) AS confirmed
+FROM (SELECT DISTINCT player FROM pgr) h
+LEFT JOIN banded m ON m.player = h.player
+LEFT JOIN suspects s ON s.player = h.player
+LEFT JOIN outcomes o ON o.name_key = lower(h.player)""")
+
+CLOCK_ANOMALIES_SQL = _with(THINK_CTE, """,
+checked AS (
+  SELECT game_id, base_seconds, increment,
+    (len(white_clock) > 0 AND white_clock[1] <> base_seconds)
+      OR (len(black_clock) > 0 AND black_clock[1] <> base_seconds) AS bad_start,
+    CAST(len(list_filter(range(2, len(white_clock) + 1), lambda k: white_clock[k] - white_clock[k - 1] > increment))
+       + len(list_filter(range(2, len(black_clock) + 1), lambda k: black_clock[k] - black_clock[k - 1] > increment))
+       AS INTEGER) AS rises
+  FROM sides WHERE base_seconds IS NOT NULL AND increment IS NOT NULL AND len(readings) > 0
+)
+SELECT * FROM checked WHERE bad_start OR rises > 0""")
+
+THINK_TIME_BY_MOVE_NUMBER_SQL = _with(THINK_CTE, """,
+side_times AS (
+  SELECT white AS player, white_times AS times FROM times WHERE base_seconds = 600
+  UNION ALL SELECT black, black_times FROM times WHERE base_seconds = 600
+),
+labelled AS (
+  SELECT CASE WHEN player IN (SELECT player FROM roster) THEN 'bot'
+              WHEN player IN (SELECT player FROM confirmed) THEN 'cheater' ELSE 'other' END AS cohort,
+         times FROM side_times
+),
+moves AS (
+  SELECT cohort, CAST(generate_subscripts(times, 1) AS INTEGER) AS move_no, unnest(times) AS seconds
+  FROM labelled
+)
+SELECT cohort, move_no, count(*) AS n, avg(seconds) AS mean_seconds, stddev_samp(seconds) AS stddev_seconds
+FROM moves GROUP BY cohort, move_no""")
+
+MOVE_TIME_HISTOGRAM_SQL = _with(THINK_CTE, """,
+side_times AS (
+  SELECT white AS player, white_times AS times FROM times WHERE base_seconds = 600
+  UNION ALL SELECT black, black_times FROM times WHERE base_seconds = 600
+),
+labelled AS (
+  SELECT CASE WHEN player IN (SELECT player FROM roster) THEN 'bot'
+              WHEN player IN (SELECT player FROM confirmed) THEN 'cheater' ELSE 'other' END AS cohort,
+         unnest(times) AS seconds FROM side_times
+),
+bucketed AS (
+  SELECT cohort, CASE WHEN seconds = 0 THEN '0' WHEN seconds = 1 THEN '1' WHEN seconds = 2 THEN '2'
+                      WHEN seconds <= 4 THEN '3-4' WHEN seconds <= 9 THEN '5-9'
+                      WHEN seconds <= 19 THEN '10-19' WHEN seconds <= 59 THEN '20-59' ELSE '60+' END AS bucket
+  FROM labelled
+)
+SELECT cohort, bucket, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY cohort) AS share
+FROM bucketed GROUP BY cohort, bucket""")
+
+_THINK_ROWS = """,
+bot_rows AS (
+  SELECT 'bot' AS cohort, player, game_id, mean, stddev FROM think_sides
+  WHERE player IN (SELECT player FROM roster)
+),
+all_rows AS (SELECT * FROM bot_rows UNION ALL SELECT * FROM cohort_think)"""
+
+THINK_TIME_COHORT_SUMMARY_SQL = _with(THINK_CTE + _THINK_ROWS, """
+SELECT cohort, statistic, count(value) AS n, quantile_disc(value, 0.25) AS p25,
+  quantile_disc(value, 0.5) AS p50, quantile_disc(value, 0.75) AS p75,
+  avg(value) AS avg, stddev_samp(value) AS sd
+FROM (SELECT cohort, 'mean' AS statistic, mean AS value FROM all_rows WHERE NOT (mean = 0 AND stddev = 0)
+      UNION ALL
+      SELECT cohort, 'stddev', stddev FROM all_rows WHERE NOT (mean = 0 AND stddev = 0))
+GROUP BY cohort, statistic""")
+
+LOW_VARIANCE_THINKERS_SQL = _with(THINK_CTE + _THINK_ROWS, """
+SELECT player, cohort, count(*) AS games, quantile_disc(stddev / mean, 0.5) AS median_ratio
+FROM cohort_think WHERE mean > 0
+GROUP BY player, cohort
+HAVING count(*) >= 10
+   AND quantile_disc(stddev / mean, 0.5) <= (SELECT quantile_disc(stddev / mean, 0.5) FROM bot_rows WHERE mean > 0)""")

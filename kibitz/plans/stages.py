@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibitz.operators import accounts, cohorts, detect, players, records, think_time
+from kibitz.operators import accounts, analytics, cohorts, detect, players, records, think_time
 from kibitz.session import materialize
 from kibitz.sources import tables
 
@@ -124,3 +124,20 @@ class FairPlayStages:
     @cached_property
     def cohort_think_times(self) -> DataFrame:
         return think_time.cohort_think_times(self.side_think_time, self.bot_roster, self.confirmed)
+
+    # -- all games, both sides
+    @cached_property
+    def sides(self) -> DataFrame:
+        return analytics.game_sides(self.games)
+
+    @cached_property
+    def bands(self) -> DataFrame:
+        return detect.rating_bands(self.metrics)
+
+    @cached_property
+    def bot_own_side(self) -> DataFrame:
+        return think_time.bot_own_side(self.side_think_time, self.bot_roster)
+
+    @cached_property
+    def labelled_move_times(self) -> DataFrame:
+        return think_time.labelled_move_times(self.games, self.bot_roster, self.confirmed)

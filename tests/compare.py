@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -12,17 +13,21 @@ import pandas as pd
 TABLES = ("pgn_lines", "lookup_batches", "account_replies")
 
 
-def duck_frame(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con.execute(sql).df()
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return columns, cursor.fetchall()
 
 
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -52,11 +57,8 @@ def _norm(value):
     return value
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def rows_of(rows: list[tuple]) -> list[tuple]:
+    return [tuple(_norm(v) for v in rec) for rec in rows]
 
 
 def spark_rows(df) -> list[tuple]:
@@ -72,11 +74,11 @@ def _key(row):
 
 
 def assert_same(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> None:
-    expected_frame = duck_frame(sql, tables_dir)
+    expected_columns, expected_rows = duck_rows(sql, tables_dir)
     columns = spark_df.columns
-    assert list(expected_frame.columns) == columns, (list(expected_frame.columns), columns)
+    assert expected_columns == columns, (expected_columns, columns)
     got = spark_rows(spark_df)
-    expected = rows_of(expected_frame, columns)
+    expected = rows_of(expected_rows)
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
