@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kibitz.operators import (accounts, analytics, archive, cohorts, detect, players, records,
                               reports, think_time)
+from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
 from kibitz.sources import tables
@@ -382,3 +383,18 @@ def think_time_by_move_number(spark: SparkSession, tables_dir: str) -> DataFrame
 def move_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of single move times by cohort."""
     return think_time.move_time_histogram(FairPlayStages(spark, tables_dir).labelled_move_times)
+
+
+# ---------------------------------------------------------------- whole run
+def fair_play_report_run(spark: SparkSession, tables_dir: str,
+                         output_root: str | None = None) -> DataFrame:
+    """Every stage from the archive and the service log to the final reports.
+
+    Without ``output_root`` the run writes under the session's checkpoint folder.
+    """
+    if output_root is None:
+        root = checkpoint_dir(spark)
+        if root is None:
+            raise RuntimeError("give output_root or set spark.checkpoint.dir")
+        output_root = f"{root.rstrip('/')}/fair_play_report"
+    return report_run.run_report(spark, tables_dir, output_root)

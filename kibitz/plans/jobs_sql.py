@@ -658,3 +658,27 @@ FROM cohort_think WHERE mean > 0
 GROUP BY player, cohort
 HAVING count(*) >= 10
    AND quantile_disc(stddev / mean, 0.5) <= (SELECT quantile_disc(stddev / mean, 0.5) FROM bot_rows WHERE mean > 0)""")
+
+
+_COHORT_MOMENT_ROWS = _with(CONFIRMED_CTE, """
+SELECT metric FROM (SELECT 'win_rate' AS metric, win_rate AS value FROM cohort_metrics
+                    UNION ALL SELECT 'avg_elo', avg_elo FROM cohort_metrics
+                    UNION ALL SELECT 'elo_increment', elo_increment FROM cohort_metrics)
+GROUP BY metric""")
+
+
+def _report_counts() -> str:
+    parts = {
+        "build_player_histories": BUILD_PLAYER_HISTORIES_SQL, "player_metrics": PLAYER_METRICS_SQL,
+        "band_summary": BAND_SUMMARY_SQL, "suspect_list": SUSPECT_LIST_SQL,
+        "confirmed_cheaters": CONFIRMED_CHEATERS_SQL, "bot_think_times": BOT_THINK_TIMES_SQL,
+        "cohort_think_times": COHORT_THINK_TIMES_SQL, "cohort_summary": COHORT_SUMMARY_SQL,
+        "cohort_ttest": _COHORT_MOMENT_ROWS, "rating_distribution": RATING_DISTRIBUTION_SQL,
+        "termination_pivot": TERMINATION_PIVOT_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS row_count"
+        for name, sql in parts.items())
+
+
+FAIR_PLAY_REPORT_RUN_SQL = _report_counts()

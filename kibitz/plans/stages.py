@@ -22,13 +22,20 @@ class FairPlayStages:
     """Lazily built stages over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: bool = True,
-                 bucket_lines: int = records.DEFAULT_BUCKET_LINES):
+                 bucket_lines: int = records.DEFAULT_BUCKET_LINES, stage_root: str | None = None):
+        """``store`` checkpoints the shared stages; with ``stage_root`` they are written
+        there as Parquet tables instead and read back, which also cuts their lineage."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.bucket_lines = bucket_lines
+        self.stage_root = stage_root.rstrip("/") if stage_root else None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if self.stage_root:
+            path = f"{self.stage_root}/{name}"
+            tables.sink_parquet(df, path)
+            return self.spark.read.schema(df.schema).parquet(path)
         return materialize(df) if self.store else df
 
     # -- inputs
@@ -51,7 +58,7 @@ class FairPlayStages:
 
     @cached_property
     def games(self) -> DataFrame:
-        return self._keep(records.parse_games_from_fields(self.record_fields))
+        return self._keep(records.parse_games_from_fields(self.record_fields), "games")
 
     @cached_property
     def slow_games(self) -> DataFrame:
@@ -72,11 +79,11 @@ class FairPlayStages:
 
     @cached_property
     def bot_roster(self) -> DataFrame:
-        return self._keep(players.bot_roster(self.player_game_rows))
+        return self._keep(players.bot_roster(self.player_game_rows), "bot_roster")
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return self._keep(players.player_metrics(players.human_rows(self.player_game_rows)))
+        return self._keep(players.player_metrics(players.human_rows(self.player_game_rows)), "metrics")
 
     # -- detection
     @cached_property
@@ -93,7 +100,7 @@ class FairPlayStages:
 
     @cached_property
     def suspects(self) -> DataFrame:
-        return self._keep(detect.suspects(self.flagged, self.offenders))
+        return self._keep(detect.suspects(self.flagged, self.offenders), "suspects")
 
     # -- account service
     @cached_property
@@ -106,7 +113,7 @@ class FairPlayStages:
 
     @cached_property
     def confirmed(self) -> DataFrame:
-        return self._keep(accounts.confirmed_cheaters(self.suspects, self.lookup_outcomes))
+        return self._keep(accounts.confirmed_cheaters(self.suspects, self.lookup_outcomes), "confirmed")
 
     # -- cohorts and think time
     @cached_property
