@@ -372,3 +372,19 @@ def approx_rating_quantiles(player_game_rows: DataFrame, accuracy: int = 10000)
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in RATING_QUANTILES]).alias("q"), F.col("qs"))
     return agg.where(F.col("n") > 0).select("n", F.inline(pairs)).select(
         F.col("q").cast("double").alias("q"), "n", F.col("qs").cast("int").alias("rating"))
+
+
+def speed_class(base_seconds: Column, increment: Column) -> Column:
+    """Speed from the estimated duration base + 40 x increment; correspondence without a base."""
+    e = base_seconds + 40 * increment
+    return (F.when(base_seconds.isNull(), "correspondence").when(e <= 29, "ultrabullet")
+            .when(e <= 179, "bullet").when(e <= 479, "blitz").when(e <= 1499, "rapid")
+            .otherwise("classical"))
+
+
+def hourly_game_counts(games: DataFrame) -> DataFrame:
+    """Games per UTC hour of play and speed class."""
+    timed = games.where(F.col("played_at").isNotNull())
+    return timed.groupBy(pgn.utc_hour(F.col("played_at")).alias("hour"),
+                         speed_class(F.col("base_seconds"), F.col("increment")).alias("speed")) \
+        .agg(F.count_distinct("game_id").alias("games"))

@@ -423,12 +423,33 @@ LEFT JOIN (SELECT source, count(*) AS duplicate_game_records FROM valid
            GROUP BY source) d USING (source)""")
 
 
+HOURLY_GAME_COUNTS_SQL = _with(GAMES_CTE, """
+SELECT date_trunc('hour', played_at) AS hour,
+  CASE WHEN base_seconds IS NULL THEN 'correspondence'
+       WHEN base_seconds + 40 * increment <= 29 THEN 'ultrabullet'
+       WHEN base_seconds + 40 * increment <= 179 THEN 'bullet'
+       WHEN base_seconds + 40 * increment <= 479 THEN 'blitz'
+       WHEN base_seconds + 40 * increment <= 1499 THEN 'rapid' ELSE 'classical' END AS speed,
+  count(DISTINCT game_id) AS games
+FROM games WHERE played_at IS NOT NULL GROUP BY 1, 2""")
+
+# Jobs that keep a table current must end with the batch job's table.
+SAME_AS_BATCH = {
+    "incremental_archive_ingest": "parse_games",
+    "streaming_game_ingest": "parse_games",
+    "streaming_player_metrics": "player_metrics",
+    "streaming_account_status": "account_status_upsert",
+}
+
+
 def statements() -> dict[str, str]:
     """Every statement, keyed by the job it describes."""
     out = {}
     for name, value in globals().items():
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
+    for name, batch in SAME_AS_BATCH.items():
+        out[name] = out[batch]
     return out
 
 
