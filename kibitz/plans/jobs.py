@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.operators import (accounts, analytics, archive, cohorts, detect, players, records,
-                              reports, think_time)
+from kibitz.operators import (accounts, analytics, archive, cohorts, detect, graph, players,
+                              records, reports, think_time)
 from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
@@ -398,3 +398,8 @@ def fair_play_report_run(spark: SparkSession, tables_dir: str,
             raise RuntimeError("give output_root or set spark.checkpoint.dir")
         output_root = f"{root.rstrip('/')}/fair_play_report"
     return report_run.run_report(spark, tables_dir, output_root)
+
+
+def player_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected communities of the who-played-whom graph over all games."""
+    return graph.connected_components(FairPlayStages(spark, tables_dir).games)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "kibitz", cores: int | str = "*",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings the library assumes: UTC, AQE on, no UI.
 
     On a cluster, build the session from the cluster's own configuration instead;
@@ -16,6 +17,7 @@ def local_session(app_name: str = "kibitz", cores: int | str = "*",
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
