@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kibitz.operators import (accounts, analytics, archive, cohorts, detect, graph, players,
                               records, reports, think_time)
+from kibitz.operators import learn
 from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
@@ -403,3 +404,17 @@ def fair_play_report_run(spark: SparkSession, tables_dir: str,
 def player_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected communities of the who-played-whom graph over all games."""
     return graph.connected_components(FairPlayStages(spark, tables_dir).games)
+
+
+# ---------------------------------------------------------------- learned scores
+def cheater_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likelihood of cheating for every regular human, learned from confirmed violators."""
+    s = FairPlayStages(spark, tables_dir)
+    features = learn.cheater_features(s.metrics, s.side_think_time, s.sides)
+    return learn.cheater_scores(features, s.lookup_outcomes)
+
+
+def untitled_bot_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot-likeness of every account from move timing, learned from titled bots."""
+    s = FairPlayStages(spark, tables_dir)
+    return learn.bot_scores(learn.timing_features(s.games), s.bot_roster)
