@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibitz.functions import clocks, pgn
-from kibitz.functions.numeric import round_ratio
+from kibitz.operators.graph import components_of
 
 ABANDONED = "Abandoned"
 TIME_FORFEIT = "Time forfeit"
@@ -388,3 +388,71 @@ def hourly_game_counts(games: DataFrame) -> DataFrame:
     return timed.groupBy(pgn.utc_hour(F.col("played_at")).alias("hour"),
                          speed_class(F.col("base_seconds"), F.col("increment")).alias("speed")) \
         .agg(F.count_distinct("game_id").alias("games"))
+
+
+def think_time_anomaly_scores(games: DataFrame) -> DataFrame:
+    """Per player and game with two or more own move times: how far the side's timing
+    lies from what is usual at the same base time, without labels.
+
+    Features are the log mean move time and the coefficient of variation; each is
+    standardised within the base time, and the score is the length of the pair of
+    standard scores. Unusually fast, unusually steady play scores high.
+    """
+    readings = games.where(F.col("base_seconds").isNotNull()).select(
+        "game_id", "base_seconds", "white", "black", clocks.clock_readings(F.col("movetext")).alias("r"))
+    sides = readings.select("game_id", "base_seconds", F.inline(F.array(
+        F.struct(F.col("white").alias("player"), clocks.side_readings(F.col("r"), 0).alias("clock")),
+        F.struct(F.col("black").alias("player"), clocks.side_readings(F.col("r"), 1).alias("clock")))))
+    times = sides.select("game_id", "base_seconds", "player",
+                         clocks.move_times(F.col("clock")).alias("t")).where(F.size("t") >= 2)
+    mean = clocks.array_mean(F.col("t"))
+    stats = times.select("game_id", "base_seconds", "player", F.size("t").alias("moves"),
+                         mean.alias("mean_time"),
+                         F.when(mean > 0, clocks.array_stddev(F.col("t"), mean) / mean)
+                         .otherwise(F.lit(0.0)).alias("cv"))
+    stats = stats.withColumn("log_mean", F.log1p("mean_time"))
+    norms = stats.groupBy("base_seconds").agg(
+        F.avg("log_mean").alias("lm_avg"), F.stddev_samp("log_mean").alias("lm_sd"),
+        F.avg("cv").alias("cv_avg"), F.stddev_samp("cv").alias("cv_sd"))
+    z_time = (F.col("lm_avg") - F.col("log_mean")) / F.col("lm_sd")
+    z_cv = (F.col("cv_avg") - F.col("cv")) / F.col("cv_sd")
+    return stats.join(norms, "base_seconds").select(
+        "game_id", "player", "base_seconds", "moves", "mean_time", "cv",
+        F.coalesce(z_time, F.lit(0.0)).alias("fast_z"), F.coalesce(z_cv, F.lit(0.0)).alias("steady_z"),
+        F.sqrt(F.pow(F.greatest(F.coalesce(z_time, F.lit(0.0)), F.lit(0.0)), 2)
+               + F.pow(F.greatest(F.coalesce(z_cv, F.lit(0.0)), F.lit(0.0)), 2)).alias("score"))
+
+
+def collusion_rings(games: DataFrame, min_games: int = 5, min_share: float = 0.5) -> DataFrame:
+    """Groups of accounts that play mostly each other.
+
+    A pair is close when they met at least ``min_games`` times and those games make up
+    at least ``min_share`` of either player's games. Rings are the connected groups of
+    close pairs; each member's row shows the ring, its size, the member's games inside
+    the ring, their share of the member's games, and the rating the member gained or
+    lost inside it.
+    """
+    sides = game_sides(games)
+    totals = sides.groupBy("player").agg(F.count(F.lit(1)).alias("total"))
+    pairs = games.where(F.col("white") != F.col("black")).groupBy(
+        F.least("white", "black").alias("u"), F.greatest("white", "black").alias("v")).agg(
+        F.count(F.lit(1)).alias("met"))
+    close = pairs.where(F.col("met") >= min_games) \
+        .join(totals.select(F.col("player").alias("u"), F.col("total").alias("tu")), "u") \
+        .join(totals.select(F.col("player").alias("v"), F.col("total").alias("tv")), "v") \
+        .where((F.col("met") >= min_share * F.col("tu")) | (F.col("met") >= min_share * F.col("tv"))) \
+        .select("u", "v")
+    members = close.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    rings = components_of(close, members).withColumnRenamed("component", "ring") \
+        .withColumnRenamed("component_size", "ring_size")
+    inside = sides.join(rings.select("player", "ring"), "player").join(
+        rings.select(F.col("player").alias("opponent"), F.col("ring").alias("opp_ring")), "opponent") \
+        .where(F.col("ring") == F.col("opp_ring"))
+    per_member = inside.groupBy("player").agg(
+        F.count(F.lit(1)).alias("ring_games"), _count_if(F.col("won")).alias("ring_wins"),
+        F.coalesce(F.sum("own_diff"), F.lit(0)).cast("long").alias("rating_passed"))
+    return rings.join(per_member, "player", "left").join(totals, "player").select(
+        "ring", "player", "ring_size", F.coalesce("ring_games", F.lit(0)).alias("ring_games"),
+        (F.coalesce("ring_games", F.lit(0)) / F.col("total")).alias("ring_share"),
+        F.coalesce("ring_wins", F.lit(0)).alias("ring_wins"),
+        F.coalesce("rating_passed", F.lit(0)).cast("long").alias("rating_passed"))

@@ -22,14 +22,19 @@ def player_edges(games: DataFrame) -> DataFrame:
 
 
 def connected_components(games: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """player, component (least name in the player's component), component_size.
+    """player, component (least name in the player's component), component_size."""
+    nodes = games.select(F.explode(F.array("white", "black")).alias("node")).distinct()
+    return components_of(player_edges(games), nodes)
+
+
+def components_of(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Connected components of the graph with ``nodes`` (node) and ``edges`` (u, v).
 
     Each round every node takes the least label among itself and its neighbours, then
     jumps to its label's label; the number of rounds grows with the logarithm of the
     longest path rather than with the path itself.
     """
-    edges = materialize(player_edges(games))
-    nodes = games.select(F.explode(F.array("white", "black")).alias("node")).distinct()
+    edges = materialize(edges.select("u", "v"))
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
     both_ways = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b")))

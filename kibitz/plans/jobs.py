@@ -418,3 +418,13 @@ def untitled_bot_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot-likeness of every account from move timing, learned from titled bots."""
     s = FairPlayStages(spark, tables_dir)
     return learn.bot_scores(learn.timing_features(s.games), s.bot_roster)
+
+
+def think_time_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player-game scored for unusually fast, unusually steady move timing."""
+    return analytics.think_time_anomaly_scores(FairPlayStages(spark, tables_dir).games)
+
+
+def collusion_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that play mostly each other, with results and rating inside."""
+    return analytics.collusion_rings(FairPlayStages(spark, tables_dir).games)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibitz.functions.numeric import round_ratio
-from kibitz.operators import players, records
+from kibitz.operators import detect, players, records
 from kibitz.sources.tables import PGN_LINES_SCHEMA
 from kibitz.streaming.log import VersionLog
 
@@ -148,3 +148,32 @@ class MetricsStore:
             round_ratio(F.col("elo_sum"), F.col("elo_n")).alias("avg_elo"),
             round_ratio(F.col("opp_sum"), F.col("opp_n")).alias("avg_opponent_elo"),
             F.when(F.col("diff_n") > 0, F.col("diff_sum")).alias("elo_increment"))
+
+
+ALERT_SCHEMA = ("player string, alerted_at timestamp, games_played long, win_rate double, "
+                "avg_elo double, elo_increment long")
+
+
+class SuspectAlerts:
+    """Alerts raised when a player first meets the flagging rule as games stream in.
+
+    After each batch the flagging rule runs on the current metrics with the current
+    limit; players flagged for the first time get an alert stamped with the latest
+    ingestion time of the batch. An alert is raised once per player.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = VersionLog(spark, f"{root.rstrip('/')}/alerts", ALERT_SCHEMA)
+
+    def apply(self, version: int, metrics: DataFrame, batch: DataFrame) -> None:
+        flagged = detect.flag_suspicious(metrics, detect.band_thresholds(metrics))
+        earlier = self.log.rows().where(F.col("version") < version).select("player")
+        as_of = batch.agg(F.max("ingested_at")).scalar()
+        fresh = flagged.join(earlier, "player", "left_anti").select(
+            "player", as_of.alias("alerted_at"), "games_played", "win_rate", "avg_elo", "elo_increment")
+        self.log.write(version, fresh)
+        self.log.commit(version, flagged.select("player"))
+
+    def alerts(self) -> DataFrame:
+        first = F.min_by(F.struct(*[c.split()[0] for c in ALERT_SCHEMA.split(", ")]), "version")
+        return self.log.rows().groupBy("player").agg(first.alias("a")).select("a.*")
