@@ -31,11 +31,14 @@ def is_tag_line(line: Column) -> Column:
 
 
 def tag_name(line: Column) -> Column:
-    return F.when(is_tag_line(line), F.regexp_extract(line, TAG_LINE_PATTERN, 1))
+    """The tag name of a tag line, else null. Only lines starting with '[' are matched."""
+    name = F.regexp_extract(line, TAG_LINE_PATTERN, 1)
+    return F.when(line.startswith("[") & (name != ""), name)
 
 
-def tag_value(line: Column) -> Column:
-    return F.when(is_tag_line(line), F.regexp_extract(line, TAG_LINE_PATTERN, 2))
+def tag_value(line: Column, name: Column) -> Column:
+    """The tag value of a tag line whose name is ``name`` (null for other lines)."""
+    return F.when(name.isNotNull(), F.regexp_extract(line, TAG_LINE_PATTERN, 2))
 
 
 def is_blank(line: Column) -> Column:

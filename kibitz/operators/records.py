@@ -64,7 +64,9 @@ def assign_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -
 
     earlier_buckets = (Window.partitionBy("source").orderBy("bucket")
                        .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (bucketed.groupBy("source", "bucket").agg(F.max("event_no").alias("bucket_start"))
+    # The bucket maxima come from the windowed rows, which are already clustered by
+    # (source, bucket): the archive is read once and this aggregate needs no shuffle.
+    carry = (local.groupBy("source", "bucket").agg(F.max("event_no").alias("bucket_start"))
              .select("source", "bucket",
                      F.max("bucket_start").over(earlier_buckets).alias("carry_start")))
 
@@ -94,10 +96,10 @@ def split_records(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
 def tagged_lines(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Record lines with their tag name and value (null for non-tag lines)."""
     lines = assign_records(clean_lines(pgn_lines), bucket_lines)
-    return lines.select(
-        "source", "record_line_no", "line_no", "line", "ingested_at",
-        pgn.tag_name(F.col("line")).alias("tag"),
-        pgn.tag_value(F.col("line")).alias("value"),
+    named = lines.withColumn("tag", pgn.tag_name(F.col("line")))
+    return named.select(
+        "source", "record_line_no", "line_no", "line", "ingested_at", "tag",
+        pgn.tag_value(F.col("line"), F.col("tag")).alias("value"),
     )
 
 
