@@ -95,7 +95,11 @@ def split_records(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
 
 def tagged_lines(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """Record lines with their tag name and value (null for non-tag lines)."""
-    lines = assign_records(clean_lines(pgn_lines), bucket_lines)
+    return tag_record_lines(assign_records(clean_lines(pgn_lines), bucket_lines))
+
+
+def tag_record_lines(lines: DataFrame) -> DataFrame:
+    """Adds tag and value to lines that already carry ``record_line_no``."""
     named = lines.withColumn("tag", pgn.tag_name(F.col("line")))
     return named.select(
         "source", "record_line_no", "line_no", "line", "ingested_at", "tag",
@@ -125,7 +129,11 @@ def record_fields(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
     tag name/value pairs (the later of a repeated tag) and its move text, so that copies
     of a game can be compared without carrying their text through a shuffle.
     """
-    lines = tagged_lines(pgn_lines, bucket_lines)
+    return fields_of_tagged_lines(tagged_lines(pgn_lines, bucket_lines), with_fingerprint)
+
+
+def fields_of_tagged_lines(lines: DataFrame, with_fingerprint: bool = False) -> DataFrame:
+    """The per-record aggregation of ``record_fields`` over lines with tags assigned."""
     is_move = F.col("tag").isNull() & ~pgn.is_blank(F.col("line"))
     aggs = [_last_tag(tag).alias(column) for tag, column in RECORD_TAGS.items()]
     aggs += [
