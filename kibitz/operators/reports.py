@@ -28,3 +28,14 @@ def termination_pivot(slow_games: DataFrame) -> DataFrame:
 def top_infraction_time_controls(pivot: DataFrame, n: int = 10) -> DataFrame:
     return pivot.orderBy(F.desc("rules_infraction"), F.asc("base_seconds")).limit(n).select(
         "base_seconds", "rules_infraction")
+
+
+def fill_and_truncate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Nulls become 0 and numbers are truncated toward zero; text is left alone. Used when
+    stored chart tables are read back for plotting."""
+    numeric = {"int", "bigint", "smallint", "tinyint", "double", "float"}
+    names = columns or [c for c, t in df.dtypes if t in numeric or t.startswith("decimal")]
+    out = df.na.fill(0, subset=names)
+    for name in names:
+        out = out.withColumn(name, F.col(name).cast("long"))
+    return out
