@@ -136,26 +136,6 @@ def account_status(accounts: DataFrame) -> DataFrame:
                       "first_seen_at", "last_seen_at", "replies")
 
 
-STATUS_COLUMNS = ["name_key", "username", "tos_violation", "disabled", "title",
-                  "first_seen_at", "last_seen_at", "replies"]
-
-
-def merge_status(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two status tables by name_key with the same latest-answer rule.
-
-    ``replies`` adds up, so each reply must reach the status table once; the streaming
-    and incremental jobs guarantee that with their checkpoints.
-    """
-    both = current.select(*STATUS_COLUMNS).unionByName(update.select(*STATUS_COLUMNS))
-    latest = F.max_by(F.struct("username", "tos_violation", "disabled", "title"),
-                      F.struct("last_seen_at"))
-    out = both.groupBy("name_key").agg(
-        latest.alias("a"), F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"), F.sum("replies").alias("replies"))
-    return out.select("name_key", "a.username", "a.tos_violation", "a.disabled", "a.title",
-                      "first_seen_at", "last_seen_at", F.col("replies").cast("long"))
-
-
 def lookup_accounts(players: DataFrame, fetch: Callable[[str], tuple[int, str]],
                     batch_size: int = BATCH_SIZE, max_attempts: int = 4,
                     backoff_seconds: float = 1.0, concurrency: int = 1) -> DataFrame:
