@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.llm import mixing, quality, token_counts, token_files, toxicity
+from kibitz.llm import (embedding_links, minhash, mixing, pieces_trie, quality, suffix_index,
+                        token_counts, token_files, toxicity)
 from kibitz.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,23 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdicts on all documents; those labelled as good are the trusted texts."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, labels.where("quality = 1")))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without strings of 100 bytes that occur earlier."""
+    return suffix_index.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate embeddings with the same label, at a cosine of 0.93 or more."""
+    return embedding_links.similar_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, with whether they decode to the same text."""
+    return pieces_trie.encode_texts(_table(spark, tables_dir, "documents"), _tokenizer(PIECE_MODEL))

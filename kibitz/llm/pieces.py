@@ -16,6 +16,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -89,6 +90,7 @@ class PieceEncoder:
         self._special = re.compile("|".join(map(re.escape, added))) if added else None
         self.capacity = capacity
         self.ids: dict[int, bytes] = {}
+        self.lengths: dict[int, int] = {}
         self._symbols = _byte_symbols()
 
     def encode_piece(self, piece: str) -> bytes:
@@ -157,3 +159,9 @@ class PieceEncoder:
             for i, own in zip(chosen, np.split(ids, np.cumsum(per_text)[:-1])):
                 found[i] = own
         return [self.encode_whole(t) if ids is None else ids for t, ids in zip(texts, found)]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that its pieces stay known."""
+    return PieceEncoder(path)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kibitz.llm.pieces import PieceEncoder
+from kibitz.llm.pieces import PieceEncoder, worker_encoder
 
 SUMMARY_SIZE = 2_000
 
@@ -30,7 +30,7 @@ def frequent_lengths(texts: DataFrame, tokenizer_path: str, table_size: int) ->
     """Fingerprints (sorted) and token counts of the most frequent pre-tokens of ``texts``."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         samples: dict[int, str] = {}
         for batch in batches:
@@ -80,9 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
         table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(texts, tokenizer_path, table_size))
 
         def lengths(batch_texts: list, state: dict) -> np.ndarray:
-            encoder = state.setdefault("encoder", None) or PieceEncoder(tokenizer_path)
-            state["encoder"] = encoder
-            return _count_batch(batch_texts, encoder, *table.value, state.setdefault("missed", {}))
+            return _count_batch(batch_texts, worker_encoder(tokenizer_path), *table.value)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict = {}
@@ -99,8 +97,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
 
 
 def _count_batch(texts: list[str | None], encoder: PieceEncoder, keys: np.ndarray,
-                 lengths: np.ndarray, missed: dict[int, int]) -> np.ndarray:
-    totals = np.full(len(texts), -1, dtype=np.int64)
+                 lengths: np.ndarray) -> np.ndarray:
+    totals, missed = np.full(len(texts), -1, dtype=np.int64), encoder.lengths
     for chosen, owner, prints, piece in encoder.blocks(texts):
         size = np.zeros(len(prints), dtype=np.int64)
         absent = np.ones(len(prints), dtype=bool)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from kibitz.llm.pieces import PieceEncoder
+from kibitz.llm.pieces import worker_encoder
 from kibitz.llm.storage import shared_folder, stored
 
 BLOCK_IDS = 256
@@ -131,7 +131,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = worker_encoder(tokenizer_path)
         for batch in batches:
             ids = [np.append(x, end_id).astype(kind).tobytes() for x in encoder.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,15 @@ class SubwordModel:
         per_gram = self.embeddings @ self.weights
         return self._average(per_gram, grams, starts) + self.bias
 
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """How toxic the worst passage of each text is, from 0 to 1."""
+        logits = [max(self.passage_logits(*passage_grams(part)).max() for part in _parts(t or "")) for t in texts]
+        return 1 / (1 + np.exp(-np.clip(np.array(logits, dtype=np.float64), -500, 500)))
+
+    def folded(self) -> SubwordModel:
+        """The same model with one number for each n-gram."""
+        return SubwordModel((self.embeddings @ self.weights)[:, None], np.ones(1), self.bias)
+
     @staticmethod
     def _average(per_gram, grams, starts):
         sizes = np.diff(np.append(starts, len(grams)))
@@ -164,18 +174,26 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """doc_id, score (0 to 1, of the worst passage) and predicted (1 from a score of 0.5) of
     every row of ``docs`` (doc_id, text). A null or empty text gets the model's base score;
     other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        SubwordModel((model.embeddings @ model.weights)[:, None], np.ones(1), model.bias))
+    shared = docs.sparkSession.sparkContext.broadcast(model.folded())
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            logits = np.array([max(own.passage_logits(*passage_grams(p)).max() for p in _parts(t or ""))
-                               for t in batch.column(1).to_pylist()])
-            scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
+            scores = own.scores(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32), pa.int32())],
                 names=["doc_id", "score", "predicted"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, score double, predicted int")
+
+
+def without_toxic(docs: DataFrame, model: SubwordModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text, any others) whose score is below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.folded())
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.scores(texts.tolist()))
+
+    return docs.where(score("text") < limit)
