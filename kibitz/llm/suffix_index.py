@@ -29,7 +29,7 @@ from kibitz.llm.storage import stored
 GRAM = 24
 _PART = 1 << 21
 _POSITION = np.uint64(_PART * 2 - 1)
-BLOCK_RUNS = 1 << 20
+BLOCK_RUNS = 1 << 18
 ROW = "kind int, slice int, state int, rows binary"
 RUNS, SPANS, UNSURE = 0, 1, 2
 FRESH, MERGED, LEFT = 0, 1, 2
@@ -124,8 +124,8 @@ def _suffix_arrays(runs_of: Callable, length: int, slices: int) -> Callable:
                 out += _by_document(SPANS, _spans(rows[:, ~first], length), slices)
             return _batch(out)
 
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+        for part in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            for row in zip(*(c.to_pylist() for c in part.columns)):
                 anchors, runs, starts, counts = runs_of(*row[1:])
                 if len(anchors):
                     waiting.append(np.stack([anchors, runs, np.full(len(anchors), row[0], np.int64).view(np.uint64), starts, counts]))
@@ -209,7 +209,7 @@ def _per_document(found: DataFrame, columns: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100, batches: int = 3) -> DataFrame:
     """id and packed spans (start, size) to remove from each document with repeats."""
     spark = docs.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     cuts = sorted({int(c) for c in cuts})
     index, found = SuffixIndex(spark, length, slices), None
@@ -263,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 3, text_ou
     spans = repeated_spans(texts, length, batches)
 
     def cut(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_:
+        for batch in (b.slice(at, 1000) for b in batches_ for at in range(0, b.num_rows, 1000)):
             rows = []
             for doc, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (text or "").encode("utf-8")
