@@ -159,7 +159,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary())],
                                              names=["doc_id", "cluster", "size", "shingles"])
 
-    members = stored(texts.join(clusters.join(sizes, "cluster"), "doc_id").dropDuplicates(["doc_id"])
+    # Clusters grow with the corpus, so they are never broadcast to meet the texts.
+    members = stored(texts.join(clusters.join(sizes, "cluster").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
                      .select("doc_id", "cluster", "size", "text")
                      .mapInArrow(pack, "doc_id long, cluster long, size long, shingles binary"), "members")
     chunks = F.ceil(F.col("size") / CHUNK)
