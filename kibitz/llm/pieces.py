@@ -76,7 +76,7 @@ class PieceEncoder:
     #: Characters of text that are split at once.
     BLOCK = 1 << 20
 
-    def __init__(self, path: str, capacity: int = 1_000_000):
+    def __init__(self, path: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -28,7 +28,7 @@ MARK = "▁"
 class MarkedWordEncoder:
     """Encodes and decodes whole texts as ``SentencePieceProcessor`` does by default."""
 
-    def __init__(self, model_path: str, capacity: int = 1_000_000):
+    def __init__(self, model_path: str, capacity: int = 400_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)

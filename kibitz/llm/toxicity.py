@@ -61,7 +61,7 @@ class SubwordModel:
         if not len(starts):
             return np.array([self.bias])
         per_gram = self.embeddings @ self.weights
-        return self._average(per_gram, grams, starts) + self.bias
+        return self.average(per_gram, grams, starts) + self.bias
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """How toxic the worst passage of each text is, from 0 to 1."""
@@ -73,7 +73,7 @@ class SubwordModel:
         return SubwordModel((self.embeddings @ self.weights)[:, None], np.ones(1), self.bias)
 
     @staticmethod
-    def _average(per_gram, grams, starts):
+    def average(per_gram, grams, starts):
         sizes = np.diff(np.append(starts, len(grams)))
         return np.add.reduceat(per_gram[grams], starts) / sizes
 
@@ -85,28 +85,26 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim
     size = 1 << BUCKET_BITS
     params = [rng.normal(0, 0.1, (size, dimensions)), rng.normal(0, 1, dimensions), np.zeros(1)]
     means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    grams = np.concatenate([g for g, _ in features])
-    offsets = np.cumsum([0] + [len(g) for g, _ in features])
-    starts = np.concatenate([s + o for (_, s), o in zip(features, offsets)])
     doc = np.repeat(np.arange(len(features)), [len(s) for _, s in features])
-    sizes = np.diff(np.append(starts, len(grams)))
     firsts = np.flatnonzero(np.diff(doc, prepend=-1))
+    within = np.arange(len(doc)) - np.repeat(firsts, np.diff(np.append(firsts, len(doc))))
     balance = np.full(len(features), 1 / max(1, len(features)))
     step = 0
     for round_ in range(rounds):
-        per_gram = params[0] @ params[1]
-        logits = np.add.reduceat(per_gram[grams], starts) / sizes
         if round_ == 0:
-            chosen = np.arange(len(starts))
+            logits = rng.random(len(doc))
         else:
-            order = np.lexsort((-logits, doc))
-            rank = np.arange(len(order)) - np.repeat(firsts, np.diff(np.append(firsts, len(order))))
-            chosen = np.sort(order[rank < np.where(labels[doc[order]] == 1, 1, 3)])
+            per_gram = params[0] @ params[1]
+            logits = np.concatenate([SubwordModel.average(per_gram, *f) for f in features])
+        order = np.lexsort((-logits, doc))
+        most = np.where(labels[doc] == 1, 1, 3) if round_ else 24
+        chosen = np.sort(order[within < most])
         y, per_doc = labels[doc[chosen]], np.bincount(doc[chosen], minlength=len(features))
         share = balance[doc[chosen]] / per_doc[doc[chosen]]
-        n = sizes[chosen]
-        picked = np.repeat(starts[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        own, cuts = grams[picked], np.cumsum(n) - n
+        passages = [features[d][0][slice(*np.append(features[d][1], len(features[d][0]))[k:k + 2])]
+                    for d, k in zip(doc[chosen].tolist(), within[chosen].tolist())]
+        n = np.array([len(p) for p in passages])
+        own, cuts = np.concatenate(passages), np.cumsum(n) - n
         for _ in range(steps if round_ else 5):
             step += 1
             # Averages enter the softmax linearly, so each n-gram's share of it is one number.
@@ -134,7 +132,7 @@ def _parts(text: str) -> Iterator[str]:
     yield text
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max_clean: int = 4_500,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_000, max_clean: int = 3_000,
                  seed: int = 5) -> SubwordModel:
     """A model fitted to ``labels`` (doc_id, toxic) and the texts of ``docs`` (doc_id, text).
 
@@ -152,9 +150,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted({r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))})
+        features = [passage_grams(text) for _, _, text in rows]
+        rows = [r for r, (_, starts) in zip(rows, features) if len(starts)]
+        features = [f for f in features if len(f[1])]
         toxic = np.array([r[1] for r in rows], dtype=np.int64)
         if len(set(toxic.tolist())) == 2:
-            model = train([passage_grams(r[2]) for r in rows], toxic, seed=seed)
+            model = train(features, toxic, seed=seed)
         else:
             share = (toxic.sum() + 0.5) / (len(toxic) + 1)
             model = SubwordModel(np.zeros((1 << BUCKET_BITS, 1)), np.zeros(1), float(np.log(share / (1 - share))))
