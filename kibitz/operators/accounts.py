@@ -8,6 +8,7 @@ a DataFrame job: batches are numbered without a global sort, replies are parsed
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
 
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 
 BATCH_SIZE = 300
 NAME_SEPARATOR = ", "
-# The fields of an account object that the jobs read; others are ignored.
-ACCOUNT_OBJECT_SCHEMA = ("array<struct<id: string, username: string, title: string, "
-                         "disabled: boolean, tosViolation: boolean>>")
 
 
 def request_batches(players: DataFrame, size: int = BATCH_SIZE, column: str = "player") -> DataFrame:
@@ -58,16 +56,24 @@ def requested_names(lookup_batches: DataFrame) -> DataFrame:
 def good_replies(account_replies: DataFrame) -> DataFrame:
     """Replies with status 200 whose body is a JSON array of objects, each logged once."""
     once = account_replies.dropDuplicates(["batch_id", "attempt"])
-    parsed = once.where((F.col("status") == 200) & F.ltrim("body").startswith("[")).select(
+    parsed = once.where(F.col("status") == 200).select(
         "batch_id", "attempt", "received_at",
-        F.from_json("body", ACCOUNT_OBJECT_SCHEMA).alias("objects"))
-    return parsed.where(F.col("objects").isNotNull())
+        # Inside brackets, text after the array is an error or makes a second element.
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("whole"))
+    parsed = parsed.where(F.size(F.try_variant_get("whole", "$", "array<variant>")) == 1).select(
+        "batch_id", "attempt", "received_at", F.try_variant_get("whole", "$[0]", "array<variant>").alias("objects"))
+    return parsed.where(F.col("objects").isNotNull() & F.forall(
+        "objects", lambda o: F.coalesce(F.schema_of_variant(o).startswith("OBJECT"), F.lit(False))))
 
 
 def reply_accounts(good: DataFrame) -> DataFrame:
     """One row per good reply and returned account object with a username."""
-    return good.select("batch_id", "attempt", "received_at", F.inline("objects")).where(
-        F.col("username").isNotNull()
+    each = good.select("batch_id", "attempt", "received_at", F.explode("objects").alias("o"))
+    is_text = F.schema_of_variant(F.try_variant_get("o", "$.username", "variant")) == "STRING"
+    return each.where(is_text).select(
+        "batch_id", "attempt", "received_at",
+        *[F.try_variant_get("o", f"$.{name}", kind).alias(name) for name, kind in (
+            ("username", "string"), ("title", "string"), ("disabled", "boolean"), ("tosViolation", "boolean"))]
     ).select(
         "batch_id", "attempt", "received_at", "username",
         F.lower("username").alias("name_key"),
@@ -117,6 +123,25 @@ def confirmed_cheaters(suspects: DataFrame, outcomes: DataFrame) -> DataFrame:
         .join(violators, "name_key", "left_semi").select("player").distinct()
 
 
+def suspect_statuses(suspects: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each suspect (player, flagged, offender) with 'confirmed', 'cleared', 'missing',
+    'unanswered' or 'never_asked'."""
+    status = F.when(F.col("status") != "found", F.col("status")) \
+        .when(F.col("tos_violation"), "confirmed").otherwise("cleared")
+    known = outcomes.select("name_key", status.alias("known"))
+    return suspects.withColumn("name_key", F.lower("player")).join(known, "name_key", "left").select(
+        "player", "flagged", "offender", F.coalesce("known", F.lit("never_asked")).alias("status"))
+
+
+def is_account_list(body: str | None) -> bool:
+    """Whether a reply's body is a whole JSON array of objects."""
+    try:
+        objects = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(objects, list) and all(isinstance(o, dict) for o in objects)
+
+
 def account_status(accounts: DataFrame) -> DataFrame:
     """Per account: the latest answer (received_at, batch_id, attempt) and when it was seen.
 
@@ -142,8 +167,8 @@ def lookup_accounts(players: DataFrame, fetch: Callable[[str], tuple[int, str]],
     """Ask the account service about ``players`` from the executors.
 
     ``fetch(payload) -> (status, body)`` is the caller's transport; it must be importable
-    on the workers. Each batch is retried until it gets status 200, waiting longer each
-    time; after ``max_attempts`` the task fails, and Spark's own task retry takes over.
+    on the workers. Each batch is retried until it gets status 200 with a whole JSON array,
+    waiting longer each time, also when ``fetch`` raises a time-out or connection error; after ``max_attempts`` the task fails, and Spark's own task retry takes over.
     ``concurrency`` partitions bound the number of requests in flight. Store the result
     before reusing it, since a recomputed plan would ask again.
 
@@ -156,8 +181,11 @@ def lookup_accounts(players: DataFrame, fetch: Callable[[str], tuple[int, str]],
             rows = []
             for batch, payload in zip(frame["batch"], frame["payload"]):
                 for attempt in range(1, max_attempts + 1):
-                    status, body = fetch(payload)
-                    if status == 200:
+                    try:
+                        status, body = fetch(payload)
+                    except OSError as error:
+                        status, body = repr(error), None
+                    if status == 200 and is_account_list(body):
                         rows.append((int(batch), attempt, pd.Timestamp.now(tz="UTC"), status, body))
                         break
                     if attempt == max_attempts:

@@ -49,7 +49,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
         ((F.col("winner") == "black") & (F.col("black") == a))
     b_won = ((F.col("winner") == "white") & (F.col("white") == b)) | \
         ((F.col("winner") == "black") & (F.col("black") == b))
-    pairs = games.select(a.alias("player_a"), b.alias("player_b"), a_won.alias("a_won"),
+    pairs = games.where(F.col("white") != F.col("black")).select(a.alias("player_a"), b.alias("player_b"), a_won.alias("a_won"),
                          b_won.alias("b_won"), (F.col("winner") == "draw").alias("drew"),
                          (F.col("white") == a).alias("a_white"))
     return pairs.groupBy("player_a", "player_b").agg(
@@ -67,7 +67,7 @@ def win_farming_pairs(games: DataFrame, min_wins: int = 5, min_share: float = 0.
     b_won = ((F.col("winner") == "white") & ~white_is_a) | ((F.col("winner") == "black") & white_is_a)
     a_diff = F.when(white_is_a, F.col("white_rating_diff")).otherwise(F.col("black_rating_diff"))
     b_diff = F.when(white_is_a, F.col("black_rating_diff")).otherwise(F.col("white_rating_diff"))
-    pairs = games.groupBy(a.alias("a"), F.greatest("white", "black").alias("b")).agg(
+    pairs = games.where(F.col("white") != F.col("black")).groupBy(a.alias("a"), F.greatest("white", "black").alias("b")).agg(
         F.count(F.lit(1)).alias("games"),
         _count_if(a_won).alias("a_wins"), _count_if(b_won).alias("b_wins"),
         F.coalesce(F.sum(F.when(a_won, a_diff)), F.lit(0)).alias("a_gained"),
@@ -414,8 +414,8 @@ def think_time_anomaly_scores(games: DataFrame) -> DataFrame:
     norms = stats.groupBy("base_seconds").agg(
         F.avg("log_mean").alias("lm_avg"), F.stddev_samp("log_mean").alias("lm_sd"),
         F.avg("cv").alias("cv_avg"), F.stddev_samp("cv").alias("cv_sd"))
-    z_time = (F.col("lm_avg") - F.col("log_mean")) / F.col("lm_sd")
-    z_cv = (F.col("cv_avg") - F.col("cv")) / F.col("cv_sd")
+    z_time = F.try_divide(F.col("lm_avg") - F.col("log_mean"), F.col("lm_sd"))
+    z_cv = F.try_divide(F.col("cv_avg") - F.col("cv"), F.col("cv_sd"))
     return stats.join(norms, "base_seconds").select(
         "game_id", "player", "base_seconds", "moves", "mean_time", "cv",
         F.coalesce(z_time, F.lit(0.0)).alias("fast_z"), F.coalesce(z_cv, F.lit(0.0)).alias("steady_z"),
@@ -423,36 +423,35 @@ def think_time_anomaly_scores(games: DataFrame) -> DataFrame:
                + F.pow(F.greatest(F.coalesce(z_cv, F.lit(0.0)), F.lit(0.0)), 2)).alias("score"))
 
 
-def collusion_rings(games: DataFrame, min_games: int = 5, min_share: float = 0.5) -> DataFrame:
-    """Groups of accounts that play mostly each other.
+def collusion_rings(games: DataFrame, min_games: int = 5, min_link: float = 0.1,
+                    min_share: float = 0.5, one_sided: float = 0.75) -> DataFrame:
+    """Groups of accounts that play mostly each other and pass results among themselves.
 
-    A pair is close when they met at least ``min_games`` times and those games make up
-    at least ``min_share`` of either player's games. Rings are the connected groups of
-    close pairs; each member's row shows the ring, its size, the member's games inside
-    the ring, their share of the member's games, and the rating the member gained or
-    lost inside it.
+    Two accounts are tied when they met at least ``min_games`` times, one of them won at least
+    ``one_sided`` of those games, and the games are at least ``min_link`` of either's total, so
+    a popular account isn't tied to each of its many opponents. Rings are the connected groups
+    of tied accounts, less members with under ``min_share`` of their games inside. Each
+    member's row shows the ring, its size, the member's games, share of games and wins
+    inside the ring, and the rating that the member gained or lost there.
     """
     sides = game_sides(games)
     totals = sides.groupBy("player").agg(F.count(F.lit(1)).alias("total"))
-    pairs = games.where(F.col("white") != F.col("black")).groupBy(
-        F.least("white", "black").alias("u"), F.greatest("white", "black").alias("v")).agg(
-        F.count(F.lit(1)).alias("met"))
-    close = pairs.where(F.col("met") >= min_games) \
+    pairs = head_to_head(games).where(
+        (F.col("games") >= min_games) & (F.greatest("a_wins", "b_wins") >= one_sided * F.col("games")))
+    tied = pairs.select(F.col("player_a").alias("u"), F.col("player_b").alias("v"), "games") \
         .join(totals.select(F.col("player").alias("u"), F.col("total").alias("tu")), "u") \
         .join(totals.select(F.col("player").alias("v"), F.col("total").alias("tv")), "v") \
-        .where((F.col("met") >= min_share * F.col("tu")) | (F.col("met") >= min_share * F.col("tv"))) \
-        .select("u", "v")
-    members = close.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    rings = components_of(close, members).withColumnRenamed("component", "ring") \
-        .withColumnRenamed("component_size", "ring_size")
-    inside = sides.join(rings.select("player", "ring"), "player").join(
-        rings.select(F.col("player").alias("opponent"), F.col("ring").alias("opp_ring")), "opponent") \
-        .where(F.col("ring") == F.col("opp_ring"))
-    per_member = inside.groupBy("player").agg(
+        .where(F.col("games") >= min_link * F.greatest("tu", "tv")).select("u", "v")
+    members = tied.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    groups = components_of(tied, members).select("player", F.col("component").alias("ring"))
+    inside = sides.join(groups, "player").join(
+        groups.select(F.col("player").alias("opponent"), F.col("ring").alias("opp_ring")), "opponent") \
+        .where((F.col("ring") == F.col("opp_ring")) & (F.col("player") != F.col("opponent")))
+    per_member = inside.groupBy("ring", "player").agg(
         F.count(F.lit(1)).alias("ring_games"), _count_if(F.col("won")).alias("ring_wins"),
         F.coalesce(F.sum("own_diff"), F.lit(0)).cast("long").alias("rating_passed"))
-    return rings.join(per_member, "player", "left").join(totals, "player").select(
-        "ring", "player", "ring_size", F.coalesce("ring_games", F.lit(0)).alias("ring_games"),
-        (F.coalesce("ring_games", F.lit(0)) / F.col("total")).alias("ring_share"),
-        F.coalesce("ring_wins", F.lit(0)).alias("ring_wins"),
-        F.coalesce("rating_passed", F.lit(0)).cast("long").alias("rating_passed"))
+    close = per_member.join(totals, "player").withColumn("ring_share", F.col("ring_games") / F.col("total")) \
+        .where(F.col("ring_share") >= min_share)
+    sizes = close.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_size")).where(F.col("ring_size") > 1)
+    return close.join(sizes, "ring").select(
+        "ring", "player", "ring_size", "ring_games", "ring_share", "ring_wins", "rating_passed")

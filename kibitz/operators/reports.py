@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Terminations charted, with their column names.
@@ -39,3 +39,17 @@ def fill_and_truncate(df: DataFrame, columns: list[str] | None = None) -> DataFr
     for name in names:
         out = out.withColumn(name, F.col(name).cast("long"))
     return out
+
+
+def chart_points(rating_distribution: DataFrame, termination_pivot: DataFrame) -> DataFrame:
+    """chart, point_no, x and y of both charts: players per rating, and the ten base times
+    with the most games ended by a rules infraction."""
+    ratings = rating_distribution.select(
+        F.lit("rating_distribution").alias("chart"), F.col("avg_elo").alias("x"), F.col("count").alias("y"),
+        F.col("avg_elo").alias("rank"))
+    infractions = top_infraction_time_controls(termination_pivot).select(
+        F.lit("rules_infractions").alias("chart"), F.col("base_seconds").cast("long").alias("x"),
+        F.col("rules_infraction").alias("y"), (-F.col("rules_infraction")).alias("rank"))
+    order = Window.partitionBy("chart").orderBy("rank", "x")
+    return ratings.unionByName(infractions).select(
+        "chart", F.row_number().over(order).alias("point_no"), "x", "y")

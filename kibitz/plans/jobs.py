@@ -1,10 +1,10 @@
 """One job per named result. Each takes (spark, tables_dir) and returns a DataFrame.
 
 ``tables_dir`` is a folder holding ``pgn_lines.parquet`` and, for the account jobs,
-``lookup_batches.parquet`` and ``account_replies.parquet``. Jobs that write stages
-(the games table, the roster, suspects, confirmed players) store them under the
-session's ``spark.checkpoint.dir``; ``fair_play_report_run`` writes every stage
-under an output root of its own.
+``lookup_batches.parquet`` and ``account_replies.parquet``. Jobs store the tables they make
+in the folder that the session setting ``spark.kibitz.tables.dir`` names, each under its own
+name, for later jobs to open; without it, in a new folder under ``spark.checkpoint.dir``.
+``fair_play_report_run`` writes every stage under an output root of its own.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
 from kibitz.sources import tables
+from kibitz.streaming.status import StatusStore
 
 
 # ---------------------------------------------------------------- archive
@@ -34,12 +35,14 @@ def extract_pgn_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per distinct GameId: the base table of every later job."""
-    return FairPlayStages(spark, tables_dir).games
+    stages = FairPlayStages(spark, tables_dir)
+    stages.quarantine
+    return stages.games
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot become games, with the reason, instead of dropping them."""
-    return records.quarantine(FairPlayStages(spark, tables_dir).record_fields)
+    return FairPlayStages(spark, tables_dir).quarantine
 
 
 def archive_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,14 +95,16 @@ def bot_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-player monthly metrics over human slow-game rows."""
-    return FairPlayStages(spark, tables_dir).metrics
+    """Per-player monthly metrics over human slow-game rows, stored beside the bot roster."""
+    stages = FairPlayStages(spark, tables_dir)
+    stages.bot_roster
+    return stages.metrics
 
 
 def split_bot_human_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histories labelled 'bot' for roster accounts and 'human' for everyone else."""
     stages = FairPlayStages(spark, tables_dir)
-    return players.split_histories(stages.histories, stages.bot_roster)
+    return stages.keep(players.split_histories(stages.histories, stages.bot_roster), "split_histories")
 
 
 def rating_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +115,7 @@ def rating_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- detection
 def band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per band: exact percentiles, max, mean and deviation of win rate and rating change."""
-    return detect.band_summary(FairPlayStages(spark, tables_dir).metrics)
+    return FairPlayStages(spark, tables_dir).band_summary
 
 
 def approx_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,14 +139,17 @@ def infraction_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suspect_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagged players and infraction offenders merged into one suspect list."""
-    return FairPlayStages(spark, tables_dir).suspects
+    """Flagged players and infraction offenders merged into one suspect list, stored
+    beside the band reports."""
+    stages = FairPlayStages(spark, tables_dir)
+    stages.band_summary
+    return stages.suspects
 
 
 # ---------------------------------------------------------------- account service
 def account_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The suspects grouped into account-service requests of at most 300 names."""
-    return accounts.request_batches(FairPlayStages(spark, tables_dir).suspects)
+    return FairPlayStages(spark, tables_dir).lookup_requests
 
 
 def parse_account_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,13 +163,31 @@ def account_lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confirmed_cheaters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suspects the account service marks as terms-of-service violators."""
-    return FairPlayStages(spark, tables_dir).confirmed
+    """Suspects the account service marks as terms-of-service violators, stored beside the
+    requests that ask about them."""
+    stages = FairPlayStages(spark, tables_dir)
+    stages.lookup_requests
+    return stages.confirmed
+
+
+def suspect_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every suspect with what the account service said, and the requests still to send."""
+    stages = FairPlayStages(spark, tables_dir)
+    stages.confirmed
+    found = accounts.suspect_statuses(stages.suspects, stages.lookup_outcomes)
+    unasked = found.where(F.col("status").isin("unanswered", "never_asked"))
+    requests = stages.keep(accounts.request_batches(unasked), "open_requests")
+    numbered = requests.select(F.col("batch").alias("request"), F.explode(
+        F.split("payload", accounts.NAME_SEPARATOR)).alias("player"))
+    return stages.keep(found.join(numbered, "player", "left"), "suspect_lookups")
 
 
 def account_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account status from the service's answers, the latest answer winning."""
-    return accounts.account_status(FairPlayStages(spark, tables_dir).reply_accounts)
+    stages = FairPlayStages(spark, tables_dir)
+    store = StatusStore(spark, stages.table_path("account_status"))
+    store.merge(stages.account_replies)
+    return store.status()
 
 
 # ---------------------------------------------------------------- cohorts
@@ -177,7 +203,7 @@ def cohort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort: percentiles, mean and deviation of win rate, mean rating, rating change."""
-    return cohorts.cohort_summary(FairPlayStages(spark, tables_dir).cohort_metrics)
+    return FairPlayStages(spark, tables_dir).cohort_summary
 
 
 def cohort_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,12 +258,21 @@ def think_time_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- chart tables
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players per whole mean-rating value."""
-    return reports.rating_distribution(FairPlayStages(spark, tables_dir).metrics)
+    return FairPlayStages(spark, tables_dir).rating_distribution.orderBy("avg_elo")
 
 
 def termination_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slow games by base time and termination."""
-    return reports.termination_pivot(FairPlayStages(spark, tables_dir).slow_games)
+    return FairPlayStages(spark, tables_dir).termination_pivot
+
+
+def chart_points_from_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points of the rating and infraction charts, from the report tables as stored."""
+    stages = FairPlayStages(spark, tables_dir)
+    stages.rating_distribution, stages.termination_pivot
+    stored = [tables.scan_parquet_tree(spark, stages.table_path(name))
+              for name in ("rating_distribution", "termination_pivot")]
+    return reports.chart_points(*map(reports.fill_and_truncate, stored))
 
 
 def top_infraction_time_controls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibitz.operators import cohorts, detect, reports
+from kibitz.operators import cohorts
 from kibitz.plans.stages import FairPlayStages
 from kibitz.sources import tables
 
@@ -27,21 +27,19 @@ def run_report(spark: SparkSession, tables_dir: str, output_root: str) -> DataFr
     """Runs every stage; returns (table_name, row_count) for each result written."""
     root = output_root.rstrip("/")
     stages = FairPlayStages(spark, tables_dir, stage_root=f"{root}/stages")
-    flagged = detect.order_flagged(stages.flagged)
-    tables.sink_parquet(flagged, f"{root}/stages/flagged")
 
     results = {
         "build_player_histories": lambda: stages.histories,
         "player_metrics": lambda: stages.metrics,
-        "band_summary": lambda: detect.band_summary(stages.metrics),
+        "band_summary": lambda: stages.band_summary,
         "suspect_list": lambda: stages.suspects,
         "confirmed_cheaters": lambda: stages.confirmed,
         "bot_think_times": lambda: stages.bot_think_times,
         "cohort_think_times": lambda: stages.cohort_think_times,
-        "cohort_summary": lambda: cohorts.cohort_summary(stages.cohort_metrics),
+        "cohort_summary": lambda: stages.cohort_summary,
         "cohort_ttest": lambda: cohorts.cohort_ttest(stages.cohort_metrics),
-        "rating_distribution": lambda: reports.rating_distribution(stages.metrics),
-        "termination_pivot": lambda: reports.termination_pivot(stages.slow_games),
+        "rating_distribution": lambda: stages.rating_distribution,
+        "termination_pivot": lambda: stages.termination_pivot,
     }
     counts = []
     for name in REPORT_TABLES:

@@ -1,20 +1,20 @@
 """The stages of a fair-play run, each built once per run and shared by later stages.
 
-The parsed games table is the base of every later stage, so it is stored with a
-reliable checkpoint (``spark.checkpoint.dir``): later stages restart from it instead
-of re-parsing the archive when an executor is lost, and their plans stay shallow.
-The small sets that many stages join against (roster, suspects, confirmed players)
-are stored the same way.
+Stages are stored as Parquet tables, each in a folder of its name: later stages restart
+from them instead of re-parsing the archive when an executor is lost, read only the
+columns they need, and push their filters down to the files. Other jobs can open the
+tables too.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibitz.operators import accounts, analytics, cohorts, detect, players, records, think_time
-from kibitz.session import materialize
+from kibitz.operators import accounts, analytics, cohorts, detect, players, records, reports, think_time
+from kibitz.session import checkpoint_dir
 from kibitz.sources import tables
 
 
@@ -23,20 +23,31 @@ class FairPlayStages:
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: bool = True,
                  bucket_lines: int = records.DEFAULT_BUCKET_LINES, stage_root: str | None = None):
-        """``store`` checkpoints the shared stages; with ``stage_root`` they are written
-        there as Parquet tables instead and read back, which also cuts their lineage."""
+        """Stages go to ``stage_root``, by default the folder that the session setting
+        ``spark.kibitz.tables.dir`` names, or else a new one under ``spark.checkpoint.dir``.
+        Without ``store`` they stay plans."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.bucket_lines = bucket_lines
+        stage_root = stage_root or spark.conf.get("spark.kibitz.tables.dir", None)
         self.stage_root = stage_root.rstrip("/") if stage_root else None
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if self.stage_root:
-            path = f"{self.stage_root}/{name}"
-            tables.sink_parquet(df, path)
-            return self.spark.read.schema(df.schema).parquet(path)
-        return materialize(df) if self.store else df
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored as the table ``name`` and read back."""
+        if not self.store:
+            return df
+        path = self.table_path(name)
+        tables.sink_parquet(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def table_path(self, name: str) -> str:
+        if self.stage_root is None:
+            root = checkpoint_dir(self.spark)
+            if root is None:
+                raise RuntimeError("name a folder for tables in spark.kibitz.tables.dir or spark.checkpoint.dir")
+            self.stage_root = f"{root.rstrip('/')}/tables-{uuid.uuid4().hex}"
+        return f"{self.stage_root}/{name}"
 
     # -- inputs
     @cached_property
@@ -58,12 +69,16 @@ class FairPlayStages:
 
     @cached_property
     def games(self) -> DataFrame:
-        return self._keep(records.parse_games_from_fields(self.record_fields), "games")
+        return self.keep(records.parse_games_from_fields(self.record_fields), "games")
 
     @cached_property
     def slow_games(self) -> DataFrame:
         return players.slow_games(self.games)
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return self.keep(records.quarantine(self.record_fields), "quarantine")
+
     # -- players
     @cached_property
     def player_outcome_rows(self) -> DataFrame:
@@ -75,15 +90,15 @@ class FairPlayStages:
 
     @cached_property
     def histories(self) -> DataFrame:
-        return players.player_histories(self.player_outcome_rows)
+        return self.keep(players.player_histories(self.player_outcome_rows), "histories")
 
     @cached_property
     def bot_roster(self) -> DataFrame:
-        return self._keep(players.bot_roster(self.player_game_rows), "bot_roster")
+        return self.keep(players.bot_roster(self.player_game_rows), "bot_roster")
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return self._keep(players.player_metrics(players.human_rows(self.player_game_rows)), "metrics")
+        return self.keep(players.player_metrics(players.human_rows(self.player_game_rows)), "metrics")
 
     # -- detection
     @cached_property
@@ -92,7 +107,11 @@ class FairPlayStages:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return detect.flag_suspicious(self.metrics, self.thresholds)
+        return self.keep(detect.flag_suspicious(self.metrics, self.thresholds), "flagged")
+
+    @cached_property
+    def band_summary(self) -> DataFrame:
+        return self.keep(detect.band_summary(self.metrics), "band_summary")
 
     @cached_property
     def offenders(self) -> DataFrame:
@@ -100,7 +119,7 @@ class FairPlayStages:
 
     @cached_property
     def suspects(self) -> DataFrame:
-        return self._keep(detect.suspects(self.flagged, self.offenders), "suspects")
+        return self.keep(detect.suspects(self.flagged, self.offenders), "suspects")
 
     # -- account service
     @cached_property
@@ -113,7 +132,7 @@ class FairPlayStages:
 
     @cached_property
     def confirmed(self) -> DataFrame:
-        return self._keep(accounts.confirmed_cheaters(self.suspects, self.lookup_outcomes), "confirmed")
+        return self.keep(accounts.confirmed_cheaters(self.suspects, self.lookup_outcomes), "confirmed")
 
     # -- cohorts and think time
     @cached_property
@@ -126,11 +145,29 @@ class FairPlayStages:
 
     @cached_property
     def bot_think_times(self) -> DataFrame:
-        return think_time.bot_think_times(self.side_think_time, self.bot_roster)
+        return self.keep(think_time.bot_think_times(self.side_think_time, self.bot_roster), "bot_think_times")
 
     @cached_property
     def cohort_think_times(self) -> DataFrame:
-        return think_time.cohort_think_times(self.side_think_time, self.bot_roster, self.confirmed)
+        return self.keep(think_time.cohort_think_times(
+            self.side_think_time, self.bot_roster, self.confirmed), "cohort_think_times")
+
+    # -- reports
+    @cached_property
+    def lookup_requests(self) -> DataFrame:
+        return self.keep(accounts.request_batches(self.suspects), "lookup_requests")
+
+    @cached_property
+    def cohort_summary(self) -> DataFrame:
+        return self.keep(cohorts.cohort_summary(self.cohort_metrics), "cohort_summary")
+
+    @cached_property
+    def rating_distribution(self) -> DataFrame:
+        return self.keep(reports.rating_distribution(self.metrics), "rating_distribution")
+
+    @cached_property
+    def termination_pivot(self) -> DataFrame:
+        return self.keep(reports.termination_pivot(self.slow_games), "termination_pivot")
 
     # -- all games, both sides
     @cached_property

@@ -15,6 +15,8 @@ RECORD_SCHEMA = ("ingested_at timestamp, source string, line_no long, movetext s
                  + ", ".join(f"{c} string" for c in records.RECORD_TAGS.values()))
 RECORD_PAYLOAD = ["ingested_at", "source", "line_no", "movetext", *records.RECORD_TAGS.values()]
 QUARANTINE_SCHEMA = "source string, line_no long, reason string, first_line string"
+# Begins the commit item that names a stream's micro-batch.
+BATCH_MARK = "stream-batch:"
 
 
 class GamesStore:
@@ -26,18 +28,22 @@ class GamesStore:
         self.games_log = VersionLog(spark, f"{root}/games", RECORD_SCHEMA)
         self.quarantine_log = VersionLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
-    def apply(self, version: int, lines: DataFrame) -> None:
+    def apply(self, version: int, lines: DataFrame, mark: str | None = None) -> None:
         """Parses ``lines`` (whole sources) and stores version ``version``: the winning copy
-        of every game in them, and their invalid records. Safe to repeat for one version."""
+        of every game in them, and their invalid records. One marker, written last, commits
+        both; ``mark`` names the batch in it. Safe to repeat for one version."""
         fields = records.record_fields(lines)
         winners = records.latest_per_game(records.valid_records(fields), RECORD_PAYLOAD)
         self.games_log.write(version, winners)
         self.quarantine_log.write(version, records.quarantine(fields))
-        self.games_log.commit(version, lines.select("source"))
-        self.quarantine_log.commit(version, lines.select("source"))
+        done = lines.select("source")
+        if mark is not None:
+            done = done.unionByName(self.spark.createDataFrame([(mark,)], "source string"))
+        self.games_log.commit(version, done)
 
     def done_sources(self) -> DataFrame:
-        return self.games_log.commits().select(F.col("item").alias("source")).distinct()
+        return self.games_log.commits().where(~F.startswith("item", F.lit(BATCH_MARK))) \
+            .select(F.col("item").alias("source")).distinct()
 
     def games(self) -> DataFrame:
         """The games table: the latest copy of every game over all committed versions."""
@@ -45,7 +51,7 @@ class GamesStore:
         return records.typed_game(kept).select(*records.GAME_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.quarantine_log.rows().drop("version").dropDuplicates(["source", "line_no"])
+        return self.quarantine_log.rows(self.games_log.commits()).drop("version").dropDuplicates(["source", "line_no"])
 
 
 def ingest_new_sources(spark: SparkSession, pgn_lines: DataFrame, root: str) -> bool:
@@ -73,17 +79,20 @@ def start_game_ingest(lines_stream: DataFrame, root: str, checkpoint_location: s
                       available_now: bool = True, on_batch=None):
     """Keeps the games table under ``root`` current from a stream of archive lines.
 
-    Each micro-batch becomes one version, numbered by its epoch; Spark's checkpoint
+    Each micro-batch becomes the store's next version, marked with the stream's checkpoint
+    and its epoch, so batch runs and other streams can share the store. Spark's checkpoint
     records which files were taken, and a replayed epoch rewrites its own version.
-    ``on_batch(store, batch, epoch)`` runs after each version is committed.
+    ``on_batch(store, batch, version)`` runs after each version is committed.
     """
     spark = lines_stream.sparkSession
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         store = GamesStore(spark, root)
-        store.apply(epoch, batch)
+        mark = f"{BATCH_MARK}{checkpoint_location.rstrip('/')}#{epoch}"
+        version = store.games_log.version_of(mark)
+        store.apply(version, batch, mark)
         if on_batch is not None:
-            on_batch(store, batch, epoch)
+            on_batch(store, batch, version)
 
     writer = lines_stream.writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_location)

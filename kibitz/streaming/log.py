@@ -43,9 +43,15 @@ class VersionLog:
         marker = items.select(F.col(items.columns[0]).cast("string").alias("item")).distinct()
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.commits_path}/version={version}")
 
-    def rows(self) -> DataFrame:
-        """Rows of committed versions only, with their ``version``."""
-        committed = self.commits().select("version").distinct()
+    def version_of(self, item: str) -> int:
+        """The version that covered ``item``, or the next free one."""
+        known = self.commits().where(F.col("item") == item).agg(F.max("version")).first()[0]
+        return self.last_version() + 1 if known is None else int(known)
+
+    def rows(self, commits: DataFrame | None = None) -> DataFrame:
+        """Rows of committed versions only, with their ``version``. ``commits`` may come from
+        another log whose markers also stand for this one's versions."""
+        committed = (self.commits() if commits is None else commits).select("version").distinct()
         try:
             data = self.spark.read.schema(f"{self.schema}, version long").parquet(self.data_path)
         except AnalysisException:

@@ -23,9 +23,13 @@ class StatusStore:
     def __init__(self, spark: SparkSession, root: str):
         self.log = VersionLog(spark, f"{root.rstrip('/')}/replies", REPLY_ACCOUNT_SCHEMA)
 
-    def apply(self, version: int, replies: DataFrame) -> None:
+    def apply(self, version: int, replies: DataFrame, mark: str = "run") -> None:
         self.log.write(version, accounts.parse_account_replies(replies))
-        self.log.commit(version, replies.select("batch_id"))
+        self.log.commit(version, replies.sparkSession.createDataFrame([(mark,)], "item string"))
+
+    def merge(self, replies: DataFrame) -> None:
+        """One run: adds ``replies`` as the next version."""
+        self.apply(self.log.last_version() + 1, replies)
 
     def status(self) -> DataFrame:
         return accounts.account_status(self.log.rows().drop("version"))
@@ -42,7 +46,9 @@ def start_status_upkeep(replies_stream: DataFrame, root: str, checkpoint_locatio
     spark = replies_stream.sparkSession
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        StatusStore(spark, root).apply(epoch, batch)
+        store = StatusStore(spark, root)
+        mark = f"stream-batch:{checkpoint_location.rstrip('/')}#{epoch}"
+        store.apply(store.log.version_of(mark), batch, mark)
 
     writer = replies_stream.writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_location)
