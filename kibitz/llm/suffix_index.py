@@ -56,7 +56,8 @@ def anchored_runs(data: np.ndarray, length: int) -> np.ndarray:
         own = hashes.of(starts, starts + counts + length - 1)
         run = mix(own + (anchors[starts] - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                   + counts.astype(np.uint64))
-        found.append(np.stack([grams[anchors[starts]], run, (starts + begin).astype(np.uint64), counts.astype(np.uint64)]))
+        # Anchors are small hashes by choice; mixed again, they spread over the whole range.
+        found.append(np.stack([mix(grams[anchors[starts]]), run, (starts + begin).astype(np.uint64), counts.astype(np.uint64)]))
     return np.concatenate(found, axis=1) if found else np.empty((4, 0), np.uint64)
 
 
