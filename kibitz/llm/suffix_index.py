@@ -95,7 +95,8 @@ def _slices(kind: int, keys: np.ndarray, rows: np.ndarray, slices: int) -> Itera
 
 
 def _by_document(kind: int, rows: np.ndarray, slices: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """Rows (doc, ...) dealt to slices of documents."""
+    """Rows (doc, ...) dealt to slices of documents, which hold far less than those of runs."""
+    slices = max(1, slices // 4)
     keys = mix(rows[0])
     order = np.lexsort((rows[1], keys))
     yield from _slices(kind, keys[order], rows[:, order], slices)
@@ -210,7 +211,7 @@ def _per_document(found: DataFrame, columns: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100, batches: int = 3) -> DataFrame:
     """id and packed spans (start, size) to remove from each document with repeats."""
     spark = docs.sparkSession
-    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     cuts = sorted({int(c) for c in cuts})
     index, found = SuffixIndex(spark, length, slices), None
@@ -232,7 +233,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, batches: int = 3) -> Data
         own = np.concatenate([mix(RangeHashes(data[lo:lo + _PART + length - 1]).of(
             at[(at >= lo) & (at < lo + _PART)] - lo, at[(at >= lo) & (at < lo + _PART)] - lo + length))
             for data in [text_bytes(text)] for lo in range(0, len(data), _PART)])
-        return own, np.repeat(anchors, counts), at.astype(np.uint64), np.ones(len(at), np.uint64)
+        # Two bytes of the anchor beside the string's own fingerprint tell strings apart well enough.
+        return own, np.repeat(anchors >> np.uint64(48), counts), at.astype(np.uint64), np.ones(len(at), np.uint64)
 
     closer = (docs.join(_per_document(found.where(F.col("kind") == UNSURE), 4), F.col("doc_id") == F.col("id"))
               .select("doc_id", "text", "found").mapInArrow(_suffix_arrays(strings, length, slices), ROW)
