@@ -91,3 +91,11 @@ def test_live_lookup_fails_the_task_when_the_service_keeps_failing(spark):
     players = spark.createDataFrame([("ann",)], "player string")
     with pytest.raises(Exception):
         accounts.lookup_accounts(players, failing_fetch, max_attempts=2, backoff_seconds=0.0).collect()
+
+
+def test_only_whole_arrays_of_objects_are_good_replies(spark):
+    bodies = ['[{"username": "A"}] x', '\n[{"username": "B"}]', '[{"username": 5}]', "[1]", '[{"username": "C"}], []',
+              '{"username": "D"}', '[{"username": "E"', None]
+    replies = spark.createDataFrame([(1, i, None, 200, b) for i, b in enumerate(bodies)], REPLIES)
+    assert [r.username for r in accounts.parse_account_replies(replies).collect()] == ["B"]
+    assert [accounts.is_account_list(b) for b in bodies] == [False, True, True, False, False, False, False, False]

@@ -37,3 +37,16 @@ def test_runs_in_any_split_end_as_one_full_load(spark):
     g1 = [g for g in store_mod.GamesStore(spark, root).games().collect() if g.game_id == "g1"][0]
     assert g1.termination == "Rules infraction"
     assert store_mod.GamesStore(spark, root).quarantine().count() == 1
+
+
+def test_batch_runs_and_streams_share_one_store(spark):
+    parts = _sources(spark)
+    root = tempfile.mkdtemp(prefix="kibitz-shared-")
+    store_mod.ingest_new_sources(spark, spark.createDataFrame(parts[0], SCHEMA), f"{root}/store")
+    spark.createDataFrame(parts[1], SCHEMA).coalesce(1).write.parquet(f"{root}/landing")
+    for checkpoint in ("first", "first", "second"):  # a restart, then a new stream over the same files
+        stream = store_mod.read_lines_stream(spark, f"{root}/landing")
+        store_mod.start_game_ingest(stream, f"{root}/store", f"{root}/{checkpoint}").awaitTermination()
+    store = store_mod.GamesStore(spark, f"{root}/store")
+    assert {g.game_id for g in store.games().collect()} == {"g1", "g2", "g3"}
+    assert store.quarantine().count() == 1
