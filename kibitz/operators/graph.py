@@ -24,11 +24,14 @@ def player_edges(games: DataFrame) -> DataFrame:
 def connected_components(games: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """player, component (least name in the player's component), component_size."""
     nodes = games.select(F.explode(F.array("white", "black")).alias("node")).distinct()
-    return components_of(player_edges(games), nodes)
+    labels = components_of(player_edges(games), nodes)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("player", "component", "component_size")
 
 
 def components_of(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the graph with ``nodes`` (node) and ``edges`` (u, v).
+    """player and component (its least node) for the graph with ``nodes`` (node) and
+    ``edges`` (u, v).
 
     Each round every node takes the least label among itself and its neighbours, then
     jumps to its label's label; the number of rounds grows with the logarithm of the
@@ -53,6 +56,4 @@ def components_of(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) ->
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("player"), F.col("label").alias("component"), "component_size")
+    return labels.select(F.col("node").alias("player"), F.col("label").alias("component"))
