@@ -5,6 +5,11 @@ Vectors close to a split go to both sides. Vectors are compared only within leav
 that one tree parts lies together in others. The upper splits are placed at the medians of
 a bounded sample, the lower ones at the centre of the branch above them, so trees grow as
 deep as the data need while what every task has to know stays bounded.
+
+A group of n near copies has n * n links, so links are never written out one by one. Every
+comparison returns one row per vector: how many new links it has and one of them, such that
+these rows connect all that the links connect. A link is new in the first leaf that both
+vectors share.
 """
 
 from __future__ import annotations
@@ -71,6 +76,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def met_before(leaves: list[list[int]], leaf: int) -> np.ndarray:
+    """For every pair of vectors, whether they share a leaf with a lower number than ``leaf``."""
+    owner = np.repeat(np.arange(len(leaves)), [len(own) for own in leaves])
+    numbers = np.concatenate([np.asarray(own, dtype=np.int64) for own in leaves])
+    owner, numbers = owner[numbers < leaf], numbers[numbers < leaf]
+    order = np.argsort(numbers, kind="stable")
+    met = np.zeros((len(leaves), len(leaves)), dtype=bool)
+    for members in np.split(owner[order], np.flatnonzero(np.diff(numbers[order])) + 1):
+        if len(members) > 1:
+            met[np.ix_(members, members)] = True
+    return met
+
+
+def parents(linked: np.ndarray) -> np.ndarray:
+    """The parent of every vector in a forest that spans the graph ``linked``; a root is its own."""
+    parent, seen = np.arange(len(linked)), np.zeros(len(linked), dtype=bool)
+    for root in range(len(linked)):
+        queue = [] if seen[root] else [root]
+        seen[root] = True
+        while queue:
+            at = queue.pop()
+            new = np.flatnonzero(linked[at] & ~seen)
+            seen[new], parent[new] = True, at
+            queue += new.tolist()
+    return parent
+
+
 def similar_embeddings(vectors: DataFrame, cosine: float = 0.93, trees: int = 8, leaf_size: int = 1024,
                        spill: float = 0.02, sample_size: int = 20_000, seed: int = 11) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding, label).
@@ -114,41 +146,55 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.93, trees: int = 8,
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = batch.column(2).to_pylist()
+            raw = batch.column(3).to_pylist()
             lengths = np.array([len(v) for v in raw])
             for size in np.unique(lengths).tolist():
-                chosen = np.flatnonzero(lengths == size)
+                chosen, forest = np.flatnonzero(lengths == size), shared.value[size]
                 units = _unit(np.stack([np.frombuffer(raw[i]) for i in chosen]))
-                for number, tree in enumerate(shared.value[size][:1 if not len(shared.value[size][0].directions) else None]):
-                    at, leaf = tree.leaves(units)
-                    own = batch.take(pa.array(chosen[at]))
-                    yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(np.full(len(at), size)), pa.array(np.full(len(at), number)), pa.array(leaf)],
-                        names=["label", "first", "vector", "size", "tree", "leaf"])
-
-    key = ["label", "size", "tree", "leaf"]
-    placed = stored(classes.select("label", "first", "vector").mapInArrow(
-        place, f"label {label_type}, first long, vector binary, size long, tree long, leaf long"), "leaves")
-    counts = placed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("first"), "blocks")
-    blocks = (placed.join(counts, key).withColumn("own", own)
+                # Without splits, all trees are one leaf.
+                found = [tree.leaves(units) for tree in (forest if len(forest[0].directions) else forest[:1])]
+                at = np.concatenate([rows for rows, _ in found])
+                leaf = np.concatenate([(number << 48) + leaf for number, (_, leaf) in enumerate(found)])
+                order = np.lexsort((leaf, at))
+                at, leaf = at[order], leaf[order]
+                ends = np.searchsorted(at, np.arange(len(chosen) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.take(pa.array(chosen)).columns, pa.array(np.full(len(chosen), size)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(leaf))],
+                    names=["label", "first", "copies", "vector", "size", "leaves"])
+
+    key = ["label", "size", "leaf"]
+    placed = stored(classes.select("label", "first", "copies", "vector").mapInArrow(
+        place, f"label {label_type}, first long, copies long, vector binary, size long, leaves array<long>"), "leaves")
+    each = placed.withColumn("leaf", F.explode("leaves"))
+    counts = each.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = (each.join(counts, key).withColumn("own", F.pmod(F.xxhash64("first"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other")))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("first").to_numpy()
         units = _unit(np.stack([np.frombuffer(v) for v in table.column("vector").to_pylist()]))
-        u, v = np.nonzero(np.triu(units @ units.T >= cosine, 1))
-        return pa.table({"u": np.minimum(ids[u], ids[v]), "v": np.maximum(ids[u], ids[v])})
-
-    links = stored(blocks.select(*key, "a", "b", "first", "vector").groupBy(*key, "a", "b")
-                   .applyInArrow(compare, "u long, v long").distinct(), "links")
-    both = links.select(F.col("u").alias("first"), F.col("v").alias("other")).unionByName(
-        links.select(F.col("v").alias("first"), F.col("u").alias("other")))
-    copies = classes.select(F.col("first").alias("other"), "copies")
-    linked = both.join(copies, "other").groupBy("first").agg(F.sum("copies").alias("others"))
-    nodes = both.select(F.col("first").alias("node")).distinct()
-    groups = components_of(links, nodes).select(F.col("player").alias("first"), "component")
+        linked = units @ units.T >= cosine
+        np.fill_diagonal(linked, False)
+        if table.column("a")[0] != table.column("b")[0]:
+            own = table.column("own").to_numpy()
+            linked &= own[:, None] != own
+        some = np.flatnonzero(linked.any(axis=1))
+        linked = linked[np.ix_(some, some)]
+        if len(some):
+            leaves = table.column("leaves").take(pa.array(some)).to_pylist()
+            linked &= ~met_before(leaves, table.column("leaf")[0].as_py())
+        ids, copies = table.column("first").to_numpy()[some], table.column("copies").to_numpy()[some]
+        others, parent = linked @ copies, ids[parents(linked)]
+        new = others > 0
+        return pa.table({"first": ids[new], "parent": parent[new], "others": others[new].astype(np.int64)})
+
+    links = stored(blocks.select(*key, "a", "b", "own", "first", "copies", "vector", "leaves").groupBy(*key, "a", "b")
+                   .applyInArrow(compare, "first long, parent long, others long"), "links")
+    linked = links.groupBy("first").agg(F.sum("others").alias("others"))
+    edges = links.where("first != parent").select(F.least("first", "parent").alias("u"), F.greatest("first", "parent").alias("v"))
+    groups = components_of(edges.distinct(), linked.select(F.col("first").alias("node"))).select(
+        F.col("player").alias("first"), "component")
     known = classes.join(linked, "first", "left").join(groups, "first", "left").select(
         *same, (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))

@@ -28,3 +28,12 @@ def test_links_equal_all_pairs(spark):
     for r in found:
         assert (r.n_links, r.component_id) == expected.get(r.vec_id, (0, r.vec_id))
     assert similar_embeddings(table.where("false")).count() == 0
+
+
+def test_large_groups_are_counted_in_one_row_each(spark):
+    rng = np.random.default_rng(4)
+    near = rng.normal(size=32) + rng.normal(size=(2500, 32)) * 0.05
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    found = similar_embeddings(table, leaf_size=300).collect()
+    assert len(found) == 2500
+    assert {(r.n_links, r.component_id) for r in found} == {(2499, 0)}
