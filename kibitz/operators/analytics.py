@@ -455,3 +455,53 @@ def collusion_rings(games: DataFrame, min_games: int = 5, min_link: float = 0.1,
     sizes = close.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_size")).where(F.col("ring_size") > 1)
     return close.join(sizes, "ring").select(
         "ring", "player", "ring_size", "ring_games", "ring_share", "ring_wins", "rating_passed")
+
+
+def results_above_expectation(sides: DataFrame) -> DataFrame:
+    """Per player: games with a result and both ratings, score, the score that the ratings
+    predict, and by how many standard deviations the score exceeds it."""
+    chance = 1 / (1 + F.pow(F.lit(10.0), (F.col("opp_elo") - F.col("own_elo")) / 400))
+    rated = sides.where("winner IS NOT NULL AND own_elo IS NOT NULL AND opp_elo IS NOT NULL").select(
+        "player", F.when(F.col("won"), 1.0).when(F.col("drew"), 0.5).otherwise(0.0).alias("points"), chance.alias("chance"))
+    sums = rated.groupBy("player").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("points").alias("score"), F.sum("chance").alias("expected"),
+        F.sum(F.col("chance") * (1 - F.col("chance"))).alias("variance"))
+    z = F.try_divide(F.col("score") - F.col("expected"), F.sqrt("variance"))
+    return sums.select("player", "games", "score", F.round("expected", 6).alias("expected"), F.round(z, 6).alias("z"))
+
+
+#: An engine's judgement in a move comment: pawns from White's view, or # and moves to mate.
+EVALUATION = r"\[%eval ([^\]\s]+)\]"
+MOST_CENTIPAWNS = 1000.0
+
+
+def engine_accuracy(games: DataFrame) -> DataFrame:
+    """Per player of games with evaluations: games, judged moves and the mean loss in
+    centipawns, which is 0 for a move that made things no worse. Both sides' losses are summed
+    within the game's row, so no single move crosses a shuffle."""
+    limit = F.lit(MOST_CENTIPAWNS)
+
+    def centipawns(x: Column) -> Column:
+        return F.when(x.startswith("#-"), -limit).when(x.startswith("#"), limit).otherwise(
+            F.greatest(-limit, F.least(limit, x.try_cast("double") * 100)))
+
+    judged = games.select("white", "black", F.transform(
+        F.regexp_extract_all("movetext", F.lit(EVALUATION), F.lit(1)), centipawns).alias("evals")).where(F.size("evals") > 1)
+    # The evaluation at an even place, counted from 0, follows a move of White's.
+    falls = F.zip_with(F.slice("evals", F.lit(1), F.size("evals") - 1), F.slice("evals", F.lit(2), F.size("evals") - 1),
+                       lambda before, after: before - after)
+    judged = judged.select("white", "black", falls.alias("falls"))
+
+    def side(player: str, place: int, sign: int) -> Column:
+        losses = F.filter("falls", lambda _, i: i % 2 == place)
+        total = F.aggregate(losses, F.lit(0.0), lambda s, fall: s + F.greatest(F.lit(0.0), sign * fall))
+        moves = F.size(losses)
+        # A game against oneself is one game.
+        again = (F.col("white") == F.col("black")) & (F.size("falls") > 1) & F.lit(player == "white")
+        return F.struct(F.col(player).alias("player"), moves.cast("long").alias("moves"), total.alias("loss"),
+                        F.when(again, 0).otherwise(1).alias("game"))
+
+    rows = judged.select(F.inline(F.array(side("white", 1, 1), side("black", 0, -1)))).where("moves > 0")
+    return rows.groupBy("player").agg(
+        F.sum("game").alias("games"), F.sum("moves").alias("moves"), F.sum("loss").alias("loss")).select(
+        "player", "games", "moves", (F.col("loss") / F.col("moves")).alias("avg_loss"))

@@ -54,7 +54,7 @@ def pooled_ttest(moments: DataFrame, key: str) -> DataFrame:
     """Student's two-sample test of other minus cheater with pooled variance."""
     n_o, n_c = F.col("n_o"), F.col("n_c")
     df = (n_o + n_c - 2).cast("double")
-    s2 = ((n_o - 1) * F.col("v_o") + (n_c - 1) * F.col("v_c")) / df
+    s2 = ((n_o - 1) * F.col("v_o") + (n_c - 1) * F.col("v_c")) / F.nullif(df, F.lit(0.0))
     ok = (n_o >= 2) & (n_c >= 2) & (s2 > 0)
     t = F.when(ok, (F.col("m_o") - F.col("m_c")) / F.sqrt(s2 * (1.0 / n_o + 1.0 / n_c)))
     p = t_two_sided_p(t, df)
@@ -83,6 +83,27 @@ def cohort_ttest(cohort_metrics: DataFrame) -> DataFrame:
     return pooled_ttest(cohort_moments(long, "metric"), "metric")
 
 
+def one_sided_ttest(cohort_metrics: DataFrame) -> DataFrame:
+    """Pooled tests of the hypothesis that cheaters' means are higher, one row per metric even
+    without any player; p is the chance of a t this small or smaller."""
+    long = long_metrics(cohort_metrics, ["cohort"], COHORT_METRICS).select("cohort", "metric", "value")
+    every = cohort_metrics.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("cohort"), F.explode(F.array(*map(F.lit, COHORT_METRICS))).alias("metric"),
+        F.lit(None).cast("double").alias("value"))
+    tested = pooled_ttest(cohort_moments(long.unionByName(every), "metric"), "metric")
+    p = t_less_p(F.col("t"), F.col("df"))
+    return tested.select("metric", "n_other", "n_cheater", "t", "df", p.alias("p"),
+                         (p < SIGNIFICANCE).alias("significant"))
+
+
+def judged_metrics(metrics: DataFrame, verdicts: DataFrame, min_games: int = 10) -> DataFrame:
+    """Cohort metrics of reviewed players: 'cheater' for violators, 'other' for cleared ones."""
+    cohort = F.when(F.col("verdict") == "violation", CHEATER).when(F.col("verdict") == "cleared", OTHER)
+    judged = verdicts.select("player", cohort.alias("cohort")).where("cohort IS NOT NULL")
+    return metrics.where(F.col("games_played") > min_games).join(judged, "player").select(
+        "player", "cohort", *COHORT_METRICS)
+
+
 def cohort_welch_ttest(cohort_metrics: DataFrame) -> DataFrame:
     long = long_metrics(cohort_metrics, ["cohort"], COHORT_METRICS)
     return welch_ttest(cohort_moments(long, "metric"), "metric")

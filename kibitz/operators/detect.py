@@ -103,3 +103,37 @@ def suspects(flagged: DataFrame, offenders: DataFrame) -> DataFrame:
                                       F.lit(True).alias("offender")))
     return both.groupBy("player").agg(F.bool_or("flagged").alias("flagged"),
                                       F.bool_or("offender").alias("offender"))
+
+
+def rule_evaluation(players: DataFrame, suspects: DataFrame, verdicts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How well the suspicion rules find violators among the ``players`` (player) whose truth is
+    known: from a review's verdict, or else from the account service.
+
+    Always three rows: the rule 'flagged', the rule 'offender', and 'either' of them.
+    """
+    reviewed = verdicts.where(F.col("verdict").isin("violation", "cleared")).select(
+        "player", (F.col("verdict") == "violation").alias("reviewed"))
+    answered = outcomes.where("status = 'found'").select("name_key", F.col("tos_violation").alias("answered"))
+    judged = (players.select("player").distinct().join(reviewed, "player", "left")
+              .withColumn("name_key", F.lower("player")).join(answered, "name_key", "left")
+              .select("player", F.coalesce("reviewed", "answered").alias("violator"))
+              .where("violator IS NOT NULL")
+              .join(suspects.select("player", "flagged", "offender"), "player", "left"))
+
+    def rule(name: str, named: Column) -> Column:
+        return F.struct(F.lit(name).alias("rule"), F.coalesce(named, F.lit(False)).alias("named"))
+
+    flagged, offender = F.col("flagged"), F.col("offender")
+    rows = judged.select("violator", F.inline(F.array(
+        rule("flagged", flagged), rule("offender", offender), rule("either", flagged | offender))))
+    every = players.sparkSession.range(1).select(
+        F.lit(None).cast("boolean").alias("violator"),
+        F.explode(F.array(*map(F.lit, ("flagged", "offender", "either")))).alias("rule"),
+        F.lit(None).cast("boolean").alias("named"))
+    named, violator = F.col("named"), F.col("violator")
+    counts = rows.unionByName(every).groupBy("rule").agg(
+        F.count_if(named & violator).alias("true_positives"), F.count_if(named & ~violator).alias("false_positives"),
+        F.count_if(~named & violator).alias("false_negatives"), F.count_if(~named & ~violator).alias("true_negatives"))
+    hits = F.col("true_positives")
+    return counts.select("*", F.try_divide(hits, hits + F.col("false_positives")).alias("precision"),
+                         F.try_divide(hits, hits + F.col("false_negatives")).alias("recall"))

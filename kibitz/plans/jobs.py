@@ -216,6 +216,33 @@ def cohort_welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_welch_ttest(FairPlayStages(spark, tables_dir).cohort_metrics)
 
 
+def one_sided_cohort_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether cheaters' means are higher, in the month's archive and among reviewed players."""
+    month = FairPlayStages(spark, tables_dir).cohort_metrics
+    cases = FairPlayStages(spark, tables_dir, lines=tables.read_case_lines(spark, tables_dir), folder="cases")
+    reviewed = cohorts.judged_metrics(cases.metrics, tables.read_case_verdicts(spark, tables_dir))
+    return cohorts.one_sided_ttest(month).select(F.lit("month").alias("archive"), "*").unionByName(
+        cohorts.one_sided_ttest(reviewed).select(F.lit("cases").alias("archive"), "*"))
+
+
+def detection_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the suspicion rules, over the month's and the reviewed games."""
+    lines = tables.read_pgn_lines(spark, tables_dir).unionByName(tables.read_case_lines(spark, tables_dir))
+    stages = FairPlayStages(spark, tables_dir, lines=lines, folder="with-cases")
+    return detect.rule_evaluation(stages.histories, stages.suspects, tables.read_case_verdicts(spark, tables_dir),
+                                  stages.lookup_outcomes)
+
+
+def results_above_expectation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each player's results exceed what the ratings predict."""
+    return analytics.results_above_expectation(FairPlayStages(spark, tables_dir).sides)
+
+
+def player_engine_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean engine-judged loss per move of each player in analysed games."""
+    return analytics.engine_accuracy(FairPlayStages(spark, tables_dir).games)
+
+
 def cohort_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Human histories labelled as confirmed cheater or other."""
     stages = FairPlayStages(spark, tables_dir)

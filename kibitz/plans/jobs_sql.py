@@ -703,3 +703,26 @@ def _report_counts() -> str:
 
 
 FAIR_PLAY_REPORT_RUN_SQL = _report_counts()
+
+RESULTS_ABOVE_EXPECTATION_SQL = _with(SIDES_CTE, """
+SELECT player, count(*) AS games, sum(CASE WHEN won THEN 1.0 WHEN drew THEN 0.5 ELSE 0.0 END)::DOUBLE AS score,
+  round(sum(e), 6) AS expected,
+  round((sum(CASE WHEN won THEN 1.0 WHEN drew THEN 0.5 ELSE 0.0 END)::DOUBLE - sum(e)) / sqrt(sum(e * (1 - e))), 6) AS z
+FROM (SELECT *, 1 / (1 + pow(10, (opp_elo - own_elo) / 400)) AS e FROM sides
+      WHERE won IS NOT NULL AND own_elo IS NOT NULL AND opp_elo IS NOT NULL)
+GROUP BY player""")
+
+PLAYER_ENGINE_ACCURACY_SQL = _with(GAMES_CTE, r"""
+, found AS (
+  SELECT game_id, white, black, regexp_extract_all(movetext, '\[%eval ([^\]\s]+)\]', 1) AS xs FROM games
+), each AS (
+  SELECT game_id, white, black, generate_subscripts(xs, 1) - 1 AS place, unnest(xs) AS x FROM found
+), judged AS (
+  SELECT *, CASE WHEN x LIKE '#-%' THEN -1000 WHEN x LIKE '#%' THEN 1000
+            ELSE greatest(-1000, least(1000, CAST(x AS DOUBLE) * 100)) END AS cp FROM each
+), falls AS (
+  SELECT *, lag(cp) OVER (PARTITION BY game_id ORDER BY place) - cp AS fall FROM judged
+)
+SELECT CASE WHEN place % 2 = 0 THEN white ELSE black END AS player, count(DISTINCT game_id) AS games,
+  count(*) AS moves, avg(greatest(0, CASE WHEN place % 2 = 0 THEN fall ELSE -fall END)) AS avg_loss
+FROM falls WHERE place > 0 GROUP BY 1""")

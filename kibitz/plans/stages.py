@@ -22,16 +22,21 @@ class FairPlayStages:
     """Lazily built stages over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: bool = True,
-                 bucket_lines: int = records.DEFAULT_BUCKET_LINES, stage_root: str | None = None):
+                 bucket_lines: int = records.DEFAULT_BUCKET_LINES, stage_root: str | None = None,
+                 lines: DataFrame | None = None, folder: str | None = None):
         """Stages go to ``stage_root``, by default the folder that the session setting
         ``spark.kibitz.tables.dir`` names, or else a new one under ``spark.checkpoint.dir``.
-        Without ``store`` they stay plans."""
+        Without ``store`` they stay plans. An archive other than the folder's ``pgn_lines`` is
+        given as ``lines``; its tables go to a ``folder`` of their own within that root."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
         self.bucket_lines = bucket_lines
         stage_root = stage_root or spark.conf.get("spark.kibitz.tables.dir", None)
         self.stage_root = stage_root.rstrip("/") if stage_root else None
+        if self.stage_root and folder:
+            self.stage_root = f"{self.stage_root}/{folder}"
+        self.lines = lines
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` stored as the table ``name`` and read back."""
@@ -52,7 +57,7 @@ class FairPlayStages:
     # -- inputs
     @cached_property
     def pgn_lines(self) -> DataFrame:
-        return tables.read_pgn_lines(self.spark, self.tables_dir)
+        return tables.read_pgn_lines(self.spark, self.tables_dir) if self.lines is None else self.lines
 
     @cached_property
     def lookup_batches(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 PGN_LINES_SCHEMA = "source string, line_no long, line string, ingested_at timestamp"
 LOOKUP_BATCHES_SCHEMA = "batch_id long, sent_at timestamp, names string"
+CASE_VERDICTS_SCHEMA = "player string, decided_at timestamp, verdict string"
 ACCOUNT_REPLIES_SCHEMA = ("batch_id long, attempt int, received_at timestamp, "
                           "status int, body string")
 
@@ -40,6 +41,15 @@ def read_pgn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, "pgn_lines"), PGN_LINES_SCHEMA)
 
 
+def read_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive of games under review, in the format of ``pgn_lines``."""
+    return scan_parquet(spark, table_path(tables_dir, "case_lines"), PGN_LINES_SCHEMA)
+
+
+def read_case_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_parquet(spark, table_path(tables_dir, "case_verdicts"), CASE_VERDICTS_SCHEMA)
+
+
 def read_lookup_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_parquet(spark, table_path(tables_dir, "lookup_batches"), LOOKUP_BATCHES_SCHEMA)
 
