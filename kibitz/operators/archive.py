@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibitz.functions import pgn
@@ -91,3 +91,17 @@ def archive_quality(pgn_lines: DataFrame, fields: DataFrame) -> DataFrame:
         F.coalesce("invalid_records", F.lit(0)).cast("long").alias("invalid_records"),
         F.coalesce("duplicate_game_records", F.lit(0)).cast("long").alias("duplicate_game_records"),
         "ingested_at")
+
+
+def clean_texts(record_texts: DataFrame, games: DataFrame) -> DataFrame:
+    """file, position, game_id and text of every game's kept record: one file for each UTC day
+    of play, in order of play.
+
+    A day's games are numbered in one task, which sorts on disk what does not fit in memory.
+    """
+    kept = games.select("source", "line_no", "game_id", "played_at")
+    day = F.coalesce(pgn.utc_day(F.col("played_at")).cast("string"), F.lit("undated"))
+    in_order = Window.partitionBy("file").orderBy("played_at", "game_id")
+    return (record_texts.select("source", "line_no", "text").join(kept, ["source", "line_no"])
+            .withColumn("file", F.concat(F.lit("clean_"), day, F.lit(".pgn")))
+            .select("file", F.row_number().over(in_order).cast("long").alias("position"), "game_id", "text"))

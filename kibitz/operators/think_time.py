@@ -7,7 +7,7 @@ crosses a shuffle and no join on game id is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibitz.functions import clocks
@@ -115,24 +115,48 @@ def summary_rows(bot_own: DataFrame, cohort_rows: DataFrame) -> DataFrame:
     return bots.unionByName(cohort_rows.select("cohort", "player", "game_id", "mean", "stddev"))
 
 
+def exact_quantiles(rows: DataFrame, group: str, value: str, shares: dict[str, float],
+                    width: float = 0.001) -> DataFrame:
+    """``group`` and one column for each of ``shares``: the smallest value with at least that
+    share of the group's non-null values at or below it.
+
+    Values are counted in ranges of ``width`` first. Only the ranges that hold a wanted rank
+    are then ordered by value, so no task sees a whole group.
+    """
+    counts = (rows.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("range", F.floor(F.col("value") / width)))
+    whole = Window.partitionBy(group)
+    ranges = counts.groupBy(group, "range").agg(F.sum("n").alias("n")).select(
+        group, "range", (F.sum("n").over(whole.orderBy("range")) - F.col("n")).alias("before"), "n",
+        F.sum("n").over(whole).alias("total"))
+    ranks = F.array(*[F.struct(F.lit(name).alias("name"), F.ceil(F.col("total") * share).alias("rank"))
+                      for name, share in shares.items()])
+    wanted = ranges.select(group, "range", "before", "n", F.inline(ranks)).where(
+        (F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("n"))).drop("n")
+    placed = counts.join(wanted, [group, "range"]).withColumn(
+        "upto", F.col("before") + F.sum("n").over(Window.partitionBy(group, "range", "name").orderBy("value")))
+    return placed.where(F.col("upto") >= F.col("rank")).groupBy(group).agg(
+        *[F.min(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in shares])
+
+
 def think_time_cohort_summary(rows: DataFrame) -> DataFrame:
     """Per cohort and statistic: n, exact p25/p50/p75, mean and sample deviation, leaving
     out rows whose mean and stddev are both 0."""
     kept = rows.where(~((F.col("mean") == 0) & (F.col("stddev") == 0)))
     long = kept.select("cohort", "mean", "stddev").unpivot(
-        ["cohort"], ["mean", "stddev"], "statistic", "value")
-    return long.groupBy("cohort", "statistic").agg(
-        F.count("value").alias("n"),
-        percentile_disc("value", 0.25).alias("p25"), percentile_disc("value", 0.5).alias("p50"),
-        percentile_disc("value", 0.75).alias("p75"),
-        F.avg("value").alias("avg"), F.stddev_samp("value").alias("sd"))
+        ["cohort"], ["mean", "stddev"], "statistic", "value").withColumn("series", F.concat_ws(" ", "cohort", "statistic"))
+    moments = long.groupBy("series", "cohort", "statistic").agg(
+        F.count("value").alias("n"), F.avg("value").alias("avg"), F.stddev_samp("value").alias("sd"))
+    quartiles = exact_quantiles(long, "series", "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return moments.join(quartiles, "series", "left").select(
+        "cohort", "statistic", "n", "p25", "p50", "p75", "avg", "sd")
 
 
 def low_variance_thinkers(bot_own: DataFrame, cohort_rows: DataFrame, min_games: int = 10) -> DataFrame:
     """Humans whose median stddev/mean ratio is at most the bots' lower-median ratio."""
     ratio = F.col("stddev") / F.col("mean")
-    reference = bot_own.where(F.col("mean") > 0).select(ratio.alias("ratio")).agg(
-        percentile_disc("ratio", 0.5)).scalar()
+    bots = bot_own.where(F.col("mean") > 0).select(F.lit("bot").alias("cohort"), ratio.alias("ratio"))
+    reference = exact_quantiles(bots, "cohort", "ratio", {"median": 0.5}).agg(F.min("median")).scalar()
     per_player = cohort_rows.where(F.col("mean") > 0).select("player", "cohort", ratio.alias("ratio")) \
         .groupBy("player", "cohort").agg(F.count(F.lit(1)).alias("games"),
                                          percentile_disc("ratio", 0.5).alias("median_ratio"))

@@ -18,7 +18,7 @@ from kibitz.operators import learn
 from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.session import checkpoint_dir
-from kibitz.sources import tables
+from kibitz.sources import pgn_text, tables
 from kibitz.streaming.status import StatusStore
 
 
@@ -40,6 +40,29 @@ def parse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.games
 
 
+def import_pgn_files(spark: SparkSession, pgn_files: str) -> DataFrame:
+    """The games of a folder of raw PGN files. Stores the games, the records that cannot become
+    games, the player histories and the player metrics, as the jobs on archive lines do."""
+    stages = FairPlayStages(spark, pgn_files, pgn_files=pgn_files, folder="pgn_files")
+    stages.quarantine, stages.histories, stages.metrics
+    return stages.games.drop("line_no")
+
+
+def clean_archive_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every game once, in its latest form, published as one PGN file per UTC day of play.
+
+    Returns the file, position, game_id and text of every game. The files go to a new folder
+    within ``output_dir`` (by default beside the stored tables). When all are written,
+    the table ``clean_archive_files`` names that folder in place of the earlier export's.
+    """
+    stages = FairPlayStages(spark, tables_dir)
+    texts = stages.keep(archive.clean_texts(records.split_records(stages.pgn_lines), stages.games), "clean_archive_export")
+    apart = texts.select("file", "position", F.concat(F.when(F.col("position") > 1, "\n").otherwise(""), "text").alias("text"))
+    written = pgn_text.write_text_files(apart, output_dir or stages.table_path("clean_archive"), ["position"])
+    stages.keep(spark.createDataFrame([(written,)], "folder string"), "clean_archive_files")
+    return texts
+
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot become games, with the reason, instead of dropping them."""
     return FairPlayStages(spark, tables_dir).quarantine
@@ -450,9 +473,10 @@ def move_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole run
 def fair_play_report_run(spark: SparkSession, tables_dir: str,
-                         output_root: str | None = None) -> DataFrame:
+                         output_root: str | None = None, pgn_files: str | None = None) -> DataFrame:
     """Every stage from the archive and the service log to the final reports.
 
+    The archive is the folder's ``pgn_lines``, or the raw PGN files at ``pgn_files``.
     Without ``output_root`` the run writes under the session's checkpoint folder.
     """
     if output_root is None:
@@ -460,7 +484,7 @@ def fair_play_report_run(spark: SparkSession, tables_dir: str,
         if root is None:
             raise RuntimeError("give output_root or set spark.checkpoint.dir")
         output_root = f"{root.rstrip('/')}/fair_play_report"
-    return report_run.run_report(spark, tables_dir, output_root)
+    return report_run.run_report(spark, tables_dir, output_root, pgn_files)
 
 
 def player_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:

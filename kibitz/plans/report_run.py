@@ -23,10 +23,12 @@ REPORT_TABLES = (
 )
 
 
-def run_report(spark: SparkSession, tables_dir: str, output_root: str) -> DataFrame:
-    """Runs every stage; returns (table_name, row_count) for each result written."""
+def run_report(spark: SparkSession, tables_dir: str, output_root: str,
+               pgn_files: str | None = None) -> DataFrame:
+    """Runs every stage; returns (table_name, row_count) for each result written. The archive
+    is the folder's ``pgn_lines``, or the raw PGN files at ``pgn_files``."""
     root = output_root.rstrip("/")
-    stages = FairPlayStages(spark, tables_dir, stage_root=f"{root}/stages")
+    stages = FairPlayStages(spark, tables_dir, stage_root=f"{root}/stages", pgn_files=pgn_files)
 
     results = {
         "build_player_histories": lambda: stages.histories,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kibitz.operators import accounts, analytics, cohorts, detect, players, records, reports, think_time
 from kibitz.session import checkpoint_dir
-from kibitz.sources import tables
+from kibitz.sources import pgn_text, tables
 
 
 class FairPlayStages:
@@ -23,11 +23,13 @@ class FairPlayStages:
 
     def __init__(self, spark: SparkSession, tables_dir: str, store: bool = True,
                  bucket_lines: int = records.DEFAULT_BUCKET_LINES, stage_root: str | None = None,
-                 lines: DataFrame | None = None, folder: str | None = None):
+                 lines: DataFrame | None = None, folder: str | None = None,
+                 pgn_files: str | None = None):
         """Stages go to ``stage_root``, by default the folder that the session setting
         ``spark.kibitz.tables.dir`` names, or else a new one under ``spark.checkpoint.dir``.
         Without ``store`` they stay plans. An archive other than the folder's ``pgn_lines`` is
-        given as ``lines``; its tables go to a ``folder`` of their own within that root."""
+        given as ``lines``; its tables go to a ``folder`` of their own within that root. With
+        ``pgn_files``, a path of raw PGN files, these are the archive."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.store = store
@@ -37,6 +39,7 @@ class FairPlayStages:
         if self.stage_root and folder:
             self.stage_root = f"{self.stage_root}/{folder}"
         self.lines = lines
+        self.pgn_files = pgn_files
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` stored as the table ``name`` and read back."""
@@ -70,6 +73,8 @@ class FairPlayStages:
     # -- archive
     @cached_property
     def record_fields(self) -> DataFrame:
+        if self.pgn_files is not None:
+            return pgn_text.pgn_record_fields(self.spark, self.pgn_files)
         return records.record_fields(self.pgn_lines, self.bucket_lines)
 
     @cached_property
