@@ -17,6 +17,27 @@ from kibitz.llm.storage import stored
 from kibitz.sources.tables import table_path
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key in place of doc_id, which moves to given_id. Only equal rows share
+    a key.
+
+    The key is the doc_id itself. Where that is null or stands for different rows, it is a
+    fingerprint of the row from 2 ** 62 on, so that such rows come after the others.
+    """
+    row = F.xxhash64(*docs.columns)
+    shared = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+              .where("low < high").select("doc_id", F.lit(True).alias("is_shared")))
+    marked = docs.withColumn("is_shared", F.lit(False)) if shared.isEmpty() else docs.join(shared, "doc_id", "left")
+    fingerprint = row.bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    key = F.when(F.col("doc_id").isNull() | F.coalesce("is_shared", F.lit(False)), fingerprint).otherwise(F.col("doc_id").cast("long"))
+    return marked.select(key.alias("doc_id"), F.col("doc_id").alias("given_id"), *[c for c in docs.columns if c != "doc_id"])
+
+
+def with_own_ids(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows as they were before ``with_keys``."""
+    return keyed.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the model learned from ``labels`` takes for toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
@@ -24,25 +45,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates (runs of five words, 80%)."""
-    kept = minhash.near_duplicates(docs, shingle_words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group of near-duplicates (runs of five words, 80%), and one
+    of each set of repeated rows."""
+    keyed = with_keys(docs)
+    kept = minhash.near_duplicates(keyed, shingle_words=5, percent=80).where("kept").select("doc_id")
+    return with_own_ids(keyed.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes strings of 100 bytes that occur earlier out of the texts."""
-    left = suffix_index.remove_repeats(docs, text_out=True).select("doc_id", "text")
-    joined = docs.drop("text").join(left, "doc_id")
+    """Takes strings of 100 bytes that occur earlier out of the texts. Every row stays;
+    repeated rows are one document and get the same text."""
+    left = with_own_ids(suffix_index.without_repeats(with_keys(docs)), docs.columns)
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.char_length(F.coalesce("text", F.lit(""))).cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+        left = left.withColumn("n_chars", F.char_length(F.coalesce("text", F.lit(""))).cast(docs.schema["n_chars"].dataType))
+    return left
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out whole documents, so that the sources reach their targets."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("times_taken"))
-    return (docs.join(copies, "doc_id")
-            .withColumn("times_taken", F.explode(F.sequence(F.lit(1), "times_taken"))).select(docs.columns))
+    """Repeats or leaves out whole documents, so that the sources reach their targets.
+    Repeated rows count as separate documents."""
+    keyed = with_keys(docs)
+    copies = (mixing.mix_sources(keyed).where("copies > 0")
+              .groupBy("doc_id").agg(F.sum("copies").cast("int").alias("times_taken")))
+    taken = (keyed.dropDuplicates(["doc_id"]).join(copies, "doc_id")
+             .withColumn("times_taken", F.explode(F.sequence(F.lit(1), "times_taken"))))
+    return with_own_ids(taken, docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

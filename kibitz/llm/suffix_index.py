@@ -19,6 +19,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,6 +254,30 @@ def merged_spans(packed: bytes | None) -> np.ndarray:
     return np.stack([starts[new], ends[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]], axis=1)
 
 
+def _cut(data: bytes, gone: np.ndarray) -> bytes:
+    kept, at = [], 0
+    for start, end in gone.tolist():
+        kept.append(data[at:start])
+        at = end
+    return b"".join([*kept, data[at:]])
+
+
+def without_repeats(docs: DataFrame, length: int = 100, batches: int = 3) -> DataFrame:
+    """The rows of ``docs`` (doc_id long, text, any others), their texts without what
+    ``remove_repeats`` removes. Rows without a doc_id keep their texts."""
+    spans = repeated_spans(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), length, batches)
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([None if packed is None else _cut(text.encode("utf-8"), merged_spans(packed)).decode("utf-8", "ignore")
+                          for text, packed in zip(texts, found)], dtype=object)
+
+    # Only texts with something to remove go to Python.
+    left = cut(F.when(F.col("found").isNotNull(), F.col("text")), "found")
+    return (docs.join(spans, F.col("doc_id") == F.col("id"), "left")
+            .withColumn("text", F.coalesce(left, "text")).select(docs.columns))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 3, text_out: bool = False) -> DataFrame:
     """What stays of each row of ``docs`` (doc_id long, text) without strings of ``length``
     bytes that also start earlier, by doc_id and then by place.
@@ -270,11 +295,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 3, text_ou
             rows = []
             for doc, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (text or "").encode("utf-8")
-                gone, kept, at = merged_spans(packed), [], 0
-                for start, end in gone.tolist():
-                    kept.append(data[at:start])
-                    at = end
-                left = b"".join([*kept, data[at:]])
+                gone = merged_spans(packed)
+                left = _cut(data, gone)
                 rows.append((doc, len(data), len(data) - len(left), len(gone), hashlib.sha256(left).hexdigest(),
                              (left.decode("utf-8", "ignore") if len(gone) else text) if text_out else None))
             columns = list(zip(*rows)) or [[]] * 6
