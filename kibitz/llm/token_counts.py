@@ -57,7 +57,7 @@ def frequent_lengths(texts: DataFrame, tokenizer_path: str, table_size: int) ->
              .orderBy(F.desc("seen"), "piece").limit(table_size).toPandas())
     keys = found["piece"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], found["tokens"].to_numpy(np.uint16)[order]
+    return keys[order], found["tokens"].to_numpy(np.int64)[order]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024,

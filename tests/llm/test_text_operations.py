@@ -97,6 +97,17 @@ def test_token_files_and_counts_equal_the_library(docs, rows, nothing):
     assert token_counts.count_tokens(nothing, path).count() == token_files.token_file_digests(nothing, path).count() == 0
 
 
+def test_counts_of_very_long_pretokens_equal_the_library(spark):
+    from tokenizers import Tokenizer
+    path = _tokenizer("byte_bpe_50k.json")
+    texts = ["\n" * 300_000, "one"]
+    expected = [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids) for t in texts]
+    assert expected[0] > 1 << 16
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_tokens, r.over_limit) for r in token_counts.count_tokens(table, path).collect()}
+    assert found == {0: (expected[0], True), 1: (expected[1], False)}
+
+
 def test_split_knows_the_same_characters_as_the_library():
     encoder = pieces.PieceEncoder(_tokenizer("byte_bpe_50k.json"))
     rng = random.Random(1)
