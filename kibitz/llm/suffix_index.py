@@ -32,6 +32,8 @@ _PART = 1 << 21
 _POSITION = np.uint64(_PART * 2 - 1)
 BLOCK_RUNS = 1 << 18
 ROW = "kind int, slice int, state int, rows binary"
+#: Flipped in packed ids, so that unsigned order is the order of signed ids.
+_SIGN = np.uint64(1 << 63)
 RUNS, SPANS, UNSURE = 0, 1, 2
 FRESH, MERGED, LEFT = 0, 1, 2
 
@@ -131,7 +133,7 @@ def _suffix_arrays(runs_of: Callable, length: int, slices: int) -> Callable:
             for row in zip(*(c.to_pylist() for c in part.columns)):
                 anchors, runs, starts, counts = runs_of(*row[1:])
                 if len(anchors):
-                    waiting.append(np.stack([anchors, runs, np.full(len(anchors), row[0], np.int64).view(np.uint64), starts, counts]))
+                    waiting.append(np.stack([anchors, runs, np.full(len(anchors), row[0], np.int64).view(np.uint64) ^ _SIGN, starts, counts]))
                     size += len(anchors)
                 if size >= BLOCK_RUNS:
                     yield flush()
@@ -204,7 +206,7 @@ def _per_document(found: DataFrame, columns: int) -> DataFrame:
         rows = np.concatenate([unpack(p, columns) for p in table.column("rows").to_pylist()], axis=1)
         rows = rows[:, np.lexsort(rows[1::-1])]
         cuts = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-        return pa.table({"id": pa.array(rows[0, cuts].view(np.int64)), "found": pa.array(
+        return pa.table({"id": pa.array((rows[0, cuts] ^ _SIGN).view(np.int64)), "found": pa.array(
             [pack(rows[1:, lo:hi]) for lo, hi in zip(cuts, np.append(cuts[1:], rows.shape[1]))], pa.binary())})
     return found.select("slice", "rows").groupBy("slice").applyInArrow(merge, "id long, found binary")
 

@@ -172,9 +172,12 @@ def test_near_duplicates_equal_all_pairs(docs, rows, nothing, monkeypatch, chunk
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("first_id", [0, -95])
 @pytest.mark.parametrize("batches", [1, 4])
-def test_removed_passages_equal_brute_force(docs, rows, nothing, batches):
+def test_removed_passages_equal_brute_force(docs, rows, nothing, batches, first_id):
     seen, expected = set(), {}
+    docs = docs.withColumn("doc_id", docs.doc_id + first_id)
+    rows = [(i + first_id, text) for i, text in rows]
     for i, text in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data) + 1, dtype=bool)
