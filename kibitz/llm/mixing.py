@@ -2,7 +2,8 @@
 
 The corpus' words are divided into equal blocks. Sainte-Lague apportionment gives each
 block to the source with the highest quotient target / (2 k + 1), k being the blocks it
-already has, and divides a source's blocks over its shards in the same way. A shard then
+already has, and divides a source's blocks over its shards in the same way. A source whose
+target is less than a block gets its words one by one. A shard then
 takes its quota from its documents, laid end to end in a seeded random order: whole passes
 first, then the rest as one run of blocks from a seeded start. A source of any size is
 spread over shards of bounded size, and only sizes per source and shard reach the driver.
@@ -94,18 +95,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_rep
               .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards")))
 
     cells = placed.groupBy("source", "shard").agg(F.sum("size").alias("size")).collect()
-    quotas = apportion(targets, sum(sizes) // block_words if sum(sizes) >= block_words else 1)
+    units = [block_words if t >= block_words else 1 for t in targets]
+    single = [round(t) if unit < block_words else 0 for t, unit in zip(targets, units)]
+    shared = apportion([0.0 if unit < block_words else t for t, unit in zip(targets, units)],
+                       max(1, (sum(sizes) - sum(single)) // block_words))
     by_source: dict = {}
     for cell in sorted(cells, key=lambda c: c.shard):
         by_source.setdefault(cell.source, []).append(cell)
     plan = []
-    for name, quota in zip(names, quotas):
+    for name, unit, quota in zip(names, units, map(sum, zip(single, shared))):
         own = by_source.get(name, [])
         for cell, blocks in zip(own, apportion([c.size for c in own], quota)):
-            words = min(blocks * block_words, max_repeats * cell.size)
+            words = min(blocks * unit, max_repeats * cell.size)
             passes, rest = divmod(words, cell.size) if cell.size else (0, 0)
             start = random.Random(f"{seed}/{name}/{cell.shard}").randrange(max(1, cell.size))
-            plan.append((name, cell.shard, cell.size, passes, rest, start - start % block_words))
+            plan.append((name, cell.shard, cell.size, passes, rest, start - start % unit))
     quota_rows = spark.createDataFrame(
         plan, "q_source string, q_shard long, cell_size long, passes long, rest long, start long")
 

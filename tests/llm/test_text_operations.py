@@ -80,6 +80,16 @@ def test_mix_reaches_targets_and_repeats_itself(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_takes_sources_smaller_than_a_block(spark):
+    sizes = {"a": 20, "b": 3_000, "c": 5, "d": 2_000}
+    table = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    found = {r.source: r for r in mixing.mix_sources(table).collect()}
+    assert [(found[s].target, found[s].taken, found[s].copies) for s in "ac"] == [(60, 60, 3), (15, 15, 3)]
+    assert all(abs(found[s].taken - found[s].target) <= 128 for s in "bd")
+    tiny = {r.source: r for r in mixing.mix_sources(table.where("source IN ('a', 'c')")).collect()}
+    assert all(abs(r.taken - r.target) <= 0.5 for r in tiny.values())
+
+
 def test_token_files_and_counts_equal_the_library(docs, rows, nothing):
     from tokenizers import Tokenizer
     path = _tokenizer("byte_bpe_50k.json")
