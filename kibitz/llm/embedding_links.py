@@ -72,6 +72,12 @@ def grow_tree(sample: np.ndarray, depth: int, spill: float, rng: np.random.Gener
     return ProjectionTree(directions, medians, centres, spill)
 
 
+def forest_size(trees: int, depth: int) -> int:
+    """How many trees of ``depth`` splits find about as many links as ``trees`` shallow ones:
+    every further split parts some pairs, which other trees have to bring together."""
+    return trees + 2 * max(0, depth - 6)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
@@ -111,7 +117,8 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.93, trees: int = 8,
     precision, is at least ``cosine``. Returns vec_id, n_links, component_id (smallest vec_id
     reachable by links) and kept (whether that is the row's own). Vectors that are null,
     empty or zero or hold a null or non-finite component have no links, nor do vectors of
-    different length. Equal vectors are compared once and counted each. At most
+    different length. Equal vectors are compared once and counted each. ``trees`` are grown for
+    up to six splits, and more for deeper trees. At most
     ``sample_size`` vectors, chosen by a seeded hash, place the splits; all are indexed.
     """
     spark = vectors.sparkSession
@@ -141,7 +148,8 @@ def similar_embeddings(vectors: DataFrame, cosine: float = 0.93, trees: int = 8,
             .limit(sample_size).select("vector").toPandas()["vector"]
         units = _unit(np.stack([np.frombuffer(v) for v in sample]))
         depth = max(0, int(np.ceil(np.log2(n / leaf_size))))
-        forests[size] = [grow_tree(units, depth, spill, np.random.default_rng([seed, size, t])) for t in range(trees)]
+        forests[size] = [grow_tree(units, depth, spill, np.random.default_rng([seed, size, t]))
+                         for t in range(forest_size(trees, depth))]
     shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from kibitz.llm.embedding_links import similar_embeddings
+from kibitz.llm.embedding_links import forest_size, grow_tree, similar_embeddings
 
 
 def test_links_equal_all_pairs(spark):
@@ -37,3 +37,26 @@ def test_large_groups_are_counted_in_one_row_each(spark):
     found = similar_embeddings(table, leaf_size=300).collect()
     assert len(found) == 2500
     assert {(r.n_links, r.component_id) for r in found} == {(2499, 0)}
+
+
+def test_deep_trees_still_bring_near_copies_together():
+    rng, depth = np.random.default_rng(0), 10
+    centre = rng.normal(size=64)
+    centre /= np.linalg.norm(centre)
+
+    def near(n):
+        found = centre + rng.normal(size=(n, 64)) * 0.029
+        return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+    others = rng.normal(size=(4000, 64))
+    sample = np.concatenate([near(2000), others / np.linalg.norm(others, axis=1, keepdims=True)])
+    a, b = near(3000), near(3000)
+    linked = (a * b).sum(axis=1) >= 0.93
+    a, b = a[linked], b[linked]
+    met, shares = np.zeros(len(a), dtype=bool), []
+    for t in range(forest_size(8, depth)):
+        rows, leaf = grow_tree(sample, depth, 0.02, np.random.default_rng([11, t])).leaves(np.concatenate([a, b]))
+        places = (rows % len(a) << depth) + leaf
+        met[np.intersect1d(places[rows < len(a)], places[rows >= len(a)]) >> depth] = True
+        shares.append(met.mean())
+    assert shares[7] < 0.995 < 0.998 < shares[-1]
