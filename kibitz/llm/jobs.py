@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.llm import (embedding_links, minhash, mixing, pieces_trie, quality, suffix_index,
-                        token_counts, token_files, toxicity)
+from kibitz.llm import (article_text, embedding_links, filter_audit, minhash, mixing, pieces_trie, quality,
+                        suffix_index, token_counts, token_files, toxicity)
 from kibitz.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -72,3 +72,13 @@ def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of all documents, with whether they decode to the same text."""
     return pieces_trie.encode_texts(_table(spark, tables_dir, "documents"), _tokenizer(PIECE_MODEL))
+
+
+def extract_page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup."""
+    return article_text.extract_articles(_table(spark, tables_dir, "pages"))
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from all documents, by language, in every order they can run in."""
+    return filter_audit.audit_files(spark, table_path(tables_dir, "documents"), _table(spark, tables_dir, "labels"))
