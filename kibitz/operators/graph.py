@@ -29,26 +29,32 @@ def connected_components(games: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.join(sizes, "component").select("player", "component", "component_size")
 
 
+#: Rows of the state in one file: small graphs need no more files than that.
+ROWS_PER_FILE = 1 << 17
+
+
 def components_of(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """player and component (its least node) for the graph with ``nodes`` (node) and
     ``edges`` (u, v).
 
     Each round every node takes the least label among itself and its neighbours, then
     jumps to its label's label; the number of rounds grows with the logarithm of the
-    longest path rather than with the path itself.
+    longest path rather than with the path itself. The labels are stored before the jump, so
+    that its join reads plain tables and Spark can split the rows of a label that very many
+    nodes share.
     """
     edges = materialize(edges.select("u", "v"))
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    files = 1 + labels.count() // ROWS_PER_FILE
     both_ways = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b")))
     for _ in range(max_rounds):
         offers = both_ways.join(labels.select(F.col("node").alias("b"), "label"), "b") \
             .select(F.col("a").alias("node"), "label").unionByName(labels)
-        lowest = offers.groupBy("node").agg(F.min("label").alias("label"))
-        hop = lowest.alias("x").join(lowest.alias("y"), F.col("x.label") == F.col("y.node"), "left") \
-            .select(F.col("x.node").alias("node"),
-                    F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-        updated = materialize(hop)
+        lowest = materialize(offers.groupBy("node").agg(F.min("label").alias("label")).coalesce(files))
+        jumps = lowest.where("node != label").select(F.col("node").alias("label"), F.col("label").alias("next"))
+        updated = materialize(lowest.join(jumps, "label", "left").select(
+            "node", F.coalesce("next", "label").alias("label")).coalesce(files))
         changed = updated.alias("n").join(labels.alias("o"), "node") \
             .where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = updated
