@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kibitz.functions import clocks, pgn
 from kibitz.operators.graph import components_of
+from kibitz.operators.think_time import readings_of
 
 ABANDONED = "Abandoned"
 TIME_FORFEIT = "Time forfeit"
@@ -321,7 +322,7 @@ def clock_anomalies(games: DataFrame) -> DataFrame:
     """Games whose clocks start off the base time or rise by more than the increment."""
     timed = games.where(F.col("base_seconds").isNotNull() & F.col("increment").isNotNull())
     readings = timed.select("game_id", "base_seconds", "increment",
-                            clocks.clock_readings(F.col("movetext")).alias("readings"))
+                            readings_of(games).alias("readings"))
     sides = readings.where(F.size("readings") > 0).select(
         "game_id", "base_seconds", "increment",
         clocks.side_readings(F.col("readings"), 0).alias("w"),
@@ -399,7 +400,7 @@ def think_time_anomaly_scores(games: DataFrame) -> DataFrame:
     standard scores. Unusually fast, unusually steady play scores high.
     """
     readings = games.where(F.col("base_seconds").isNotNull()).select(
-        "game_id", "base_seconds", "white", "black", clocks.clock_readings(F.col("movetext")).alias("r"))
+        "game_id", "base_seconds", "white", "black", readings_of(games).alias("r"))
     sides = readings.select("game_id", "base_seconds", F.inline(F.array(
         F.struct(F.col("white").alias("player"), clocks.side_readings(F.col("r"), 0).alias("clock")),
         F.struct(F.col("black").alias("player"), clocks.side_readings(F.col("r"), 1).alias("clock")))))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.functions import clocks
+from kibitz.operators.think_time import readings_of
 
 
 def _fit_and_score(features: DataFrame, columns: list[str], label: str,
@@ -72,7 +73,7 @@ def cheater_scores(features: DataFrame, outcomes: DataFrame,
 def timing_features(games: DataFrame, min_games: int = 5) -> DataFrame:
     """Per player with at least ``min_games`` games of two or more own move times:
     move-time level, spread, steadiness and the share of near-instant moves."""
-    readings = games.select("white", "black", clocks.clock_readings(F.col("movetext")).alias("r"))
+    readings = games.select("white", "black", readings_of(games).alias("r"))
     sides = readings.select(F.inline(F.array(
         F.struct(F.col("white").alias("player"), clocks.side_readings(F.col("r"), 0).alias("clock")),
         F.struct(F.col("black").alias("player"), clocks.side_readings(F.col("r"), 1).alias("clock")))))

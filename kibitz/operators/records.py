@@ -175,8 +175,8 @@ def invalid_reason() -> Column:
             .when(~F.col("has_moves"), "no_moves"))
 
 
-def typed_game(fields: DataFrame) -> DataFrame:
-    """Typed game columns from a record's raw tag values."""
+def typed_game(fields: DataFrame, *others: str) -> DataFrame:
+    """Typed game columns from a record's raw tag values, and the columns ``others`` as they are."""
     return fields.select(
         F.col("tag_game_id").alias("game_id"),
         F.col("tag_white").alias("white"),
@@ -195,7 +195,7 @@ def typed_game(fields: DataFrame) -> DataFrame:
         F.col("tag_termination").alias("termination"),
         F.col("tag_event").alias("event"),
         pgn.utc_timestamp(F.col("tag_utc_date"), F.col("tag_utc_time")).alias("played_at"),
-        "movetext", "source", "line_no",
+        "movetext", "source", "line_no", *others,
     )
 
 
@@ -229,3 +229,23 @@ def quarantine(fields: DataFrame) -> DataFrame:
     """Records that cannot become games, with the first reason that applies."""
     return fields.select("source", "line_no", invalid_reason().alias("reason"), "first_line") \
         .where(F.col("reason").isNotNull())
+
+
+#: The tables that ``games_and_quarantine`` holds, with the columns of each.
+PARSED_TABLES = {"games": GAME_COLUMNS, "quarantine": ["source", "line_no", "reason", "first_line"]}
+
+
+def games_and_quarantine(fields: DataFrame) -> DataFrame:
+    """The rows of ``parse_games_from_fields`` and of ``quarantine`` from one pass over the
+    records; ``table`` tells them apart."""
+    marked = fields.withColumn("reason", invalid_reason())
+    invalid = F.col("reason").isNotNull()
+    marked = marked.withColumn("movetext", F.when(~invalid, F.col("movetext"))) \
+        .withColumn("first_line", F.when(invalid, F.col("first_line")))
+    payload = ["ingested_at", "source", "line_no", "movetext", *RECORD_TAGS.values(), "reason", "first_line"]
+    # An invalid record stands for itself, the copies of a game for one.
+    kept = marked.groupBy(F.when(~invalid, F.col("tag_game_id")).alias("game_key"),
+                          F.when(invalid, F.struct("source", "line_no")).alias("record_key")).agg(
+        F.max_by(F.struct(*payload), F.struct("ingested_at", "source", "line_no")).alias("kept")).select("kept.*")
+    return typed_game(kept, "reason", "first_line").withColumn(
+        "table", F.when(F.col("reason").isNull(), "games").otherwise("quarantine"))

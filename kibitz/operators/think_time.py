@@ -7,7 +7,7 @@ crosses a shuffle and no join on game id is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibitz.functions import clocks
@@ -16,9 +16,19 @@ from kibitz.operators.detect import percentile_disc
 THINK_TIME_BASE_SECONDS = 600
 
 
+def game_clocks(games: DataFrame) -> DataFrame:
+    """What think times need of each game: its players, time control and clock readings in
+    seconds. All functions here take these rows or whole games."""
+    return games.select("game_id", "white", "black", "base_seconds", "increment", "played_at", readings_of(games).alias("readings"))
+
+
+def readings_of(games: DataFrame) -> Column:
+    return F.col("readings") if "readings" in games.columns else clocks.clock_readings(F.col("movetext"))
+
+
 def clock_table(games: DataFrame) -> DataFrame:
     """game_id, readings, white_clock, black_clock (seconds, in order)."""
-    readings = games.select("game_id", clocks.clock_readings(F.col("movetext")).alias("readings"))
+    readings = games.select("game_id", readings_of(games).alias("readings"))
     return readings.select(
         "game_id", "readings",
         clocks.side_readings(F.col("readings"), 0).alias("white_clock"),
@@ -29,7 +39,7 @@ def clock_table(games: DataFrame) -> DataFrame:
 def move_time_table(games: DataFrame) -> DataFrame:
     """game_id, base_seconds, increment, white_times, black_times."""
     readings = games.select("game_id", "base_seconds", "increment",
-                            clocks.clock_readings(F.col("movetext")).alias("readings"))
+                            readings_of(games).alias("readings"))
     sides = readings.select(
         "game_id", "base_seconds", "increment",
         clocks.side_readings(F.col("readings"), 0).alias("white_clock"),
@@ -60,10 +70,8 @@ def game_think_time(games: DataFrame, base_seconds: int = THINK_TIME_BASE_SECOND
 def side_think_time(games: DataFrame, base_seconds: int = THINK_TIME_BASE_SECONDS) -> DataFrame:
     """Two rows per game of the base time: player, game_id, base_seconds, both sides'
     statistics, and the player's own mean and stddev."""
-    subset = think_time_games(games, base_seconds).select(
-        "game_id", "base_seconds", "white", "black", "movetext")
-    readings = subset.select("game_id", "base_seconds", "white", "black",
-                             clocks.clock_readings(F.col("movetext")).alias("readings"))
+    readings = think_time_games(games, base_seconds).select(
+        "game_id", "base_seconds", "white", "black", readings_of(games).alias("readings"))
     sides = readings.select(
         "game_id", "base_seconds", "white", "black",
         clocks.side_readings(F.col("readings"), 0).alias("white_clock"),
@@ -173,7 +181,7 @@ def labelled_move_times(games: DataFrame, roster: DataFrame, confirmed: DataFram
     """Every move time of every side in games of the base time, numbered from 1, with the
     side's cohort: 'bot' for roster accounts, else 'cheater' or 'other'."""
     readings = think_time_games(games, base_seconds).select(
-        "white", "black", clocks.clock_readings(F.col("movetext")).alias("readings"))
+        "white", "black", readings_of(games).alias("readings"))
     sides = readings.select(F.inline(F.array(
         F.struct(F.col("white").alias("player"),
                  clocks.side_readings(F.col("readings"), 0).alias("clock")),

@@ -2,9 +2,9 @@
 
 ``tables_dir`` is a folder holding ``pgn_lines.parquet`` and, for the account jobs,
 ``lookup_batches.parquet`` and ``account_replies.parquet``. Jobs store the tables they make
-in the folder that the session setting ``spark.kibitz.tables.dir`` names, each under its own
-name, for later jobs to open; without it, in a new folder under ``spark.checkpoint.dir``.
-``fair_play_report_run`` writes every stage under an output root of its own.
+in the folder that the session setting ``spark.kibitz.tables.dir`` names, or else in one under
+``spark.checkpoint.dir``, as snapshots (see ``sources.snapshots``): a later job on the same
+input opens them instead of parsing the archive again, and a result opened before stays as it is.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from kibitz.operators import (accounts, analytics, archive, cohorts, detect, gra
 from kibitz.operators import learn
 from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
-from kibitz.session import checkpoint_dir
 from kibitz.sources import pgn_text, tables
+from kibitz.sources.snapshots import TableStore
 from kibitz.streaming.status import StatusStore
 
 
@@ -35,16 +35,14 @@ def extract_pgn_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per distinct GameId: the base table of every later job."""
-    stages = FairPlayStages(spark, tables_dir)
-    stages.quarantine
-    return stages.games
+    return FairPlayStages(spark, tables_dir).games
 
 
 def import_pgn_files(spark: SparkSession, pgn_files: str) -> DataFrame:
     """The games of a folder of raw PGN files. Stores the games, the records that cannot become
     games, the player histories and the player metrics, as the jobs on archive lines do."""
-    stages = FairPlayStages(spark, pgn_files, pgn_files=pgn_files, folder="pgn_files")
-    stages.quarantine, stages.histories, stages.metrics
+    stages = FairPlayStages(spark, pgn_files, pgn_files=pgn_files)
+    stages.histories, stages.metrics
     return stages.games.drop("line_no")
 
 
@@ -56,10 +54,10 @@ def clean_archive_export(spark: SparkSession, tables_dir: str, output_dir: str |
     the table ``clean_archive_files`` names that folder in place of the earlier export's.
     """
     stages = FairPlayStages(spark, tables_dir)
-    texts = stages.keep(archive.clean_texts(records.split_records(stages.pgn_lines), stages.games), "clean_archive_export")
+    texts = stages.keep("clean_archive_export", lambda: archive.clean_texts(records.split_records(stages.pgn_lines), stages.games))
     apart = texts.select("file", "position", F.concat(F.when(F.col("position") > 1, "\n").otherwise(""), "text").alias("text"))
-    written = pgn_text.write_text_files(apart, output_dir or stages.table_path("clean_archive"), ["position"])
-    stages.keep(spark.createDataFrame([(written,)], "folder string"), "clean_archive_files")
+    written = pgn_text.write_text_files(apart, output_dir or f"{stages.tables.root}/clean_archive", ["position"])
+    stages.tables.write("clean_archive_files", spark.createDataFrame([(written,)], "folder string"))
     return texts
 
 
@@ -127,7 +125,7 @@ def player_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_bot_human_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histories labelled 'bot' for roster accounts and 'human' for everyone else."""
     stages = FairPlayStages(spark, tables_dir)
-    return stages.keep(players.split_histories(stages.histories, stages.bot_roster), "split_histories")
+    return stages.keep("split_histories", lambda: players.split_histories(stages.histories, stages.bot_roster))
 
 
 def rating_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +151,7 @@ def band_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_suspicious_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players who win and gain rating suspiciously fast, highest win rate first."""
+    # The stored files are in this order too, but a read may begin with any of them.
     return detect.order_flagged(FairPlayStages(spark, tables_dir).flagged)
 
 
@@ -199,17 +198,18 @@ def suspect_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages.confirmed
     found = accounts.suspect_statuses(stages.suspects, stages.lookup_outcomes)
     unasked = found.where(F.col("status").isin("unanswered", "never_asked"))
-    requests = stages.keep(accounts.request_batches(unasked), "open_requests")
+    requests = stages.keep("open_requests", lambda: accounts.request_batches(unasked), with_log=True)
     numbered = requests.select(F.col("batch").alias("request"), F.explode(
         F.split("payload", accounts.NAME_SEPARATOR)).alias("player"))
-    return stages.keep(found.join(numbered, "player", "left"), "suspect_lookups")
+    return stages.keep("suspect_lookups", lambda: found.join(numbered, "player", "left"), with_log=True)
 
 
 def account_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account status from the service's answers, the latest answer winning."""
     stages = FairPlayStages(spark, tables_dir)
-    store = StatusStore(spark, stages.table_path("account_status"))
-    store.merge(stages.account_replies)
+    store = StatusStore(spark, f"{stages.tables.root}/account_status/{stages.log_key}")
+    if store.log.last_version() < 0:
+        store.merge(stages.account_replies)
     return store.status()
 
 
@@ -231,7 +231,7 @@ def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled two-sample t-tests of other minus cheater for the three metrics."""
-    return cohorts.cohort_ttest(FairPlayStages(spark, tables_dir).cohort_metrics)
+    return FairPlayStages(spark, tables_dir).cohort_ttest
 
 
 def cohort_welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def cohort_welch_ttest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_sided_cohort_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether cheaters' means are higher, in the month's archive and among reviewed players."""
     month = FairPlayStages(spark, tables_dir).cohort_metrics
-    cases = FairPlayStages(spark, tables_dir, lines=tables.read_case_lines(spark, tables_dir), folder="cases")
+    cases = FairPlayStages(spark, tables_dir, archives=("case_lines",))
     reviewed = cohorts.judged_metrics(cases.metrics, tables.read_case_verdicts(spark, tables_dir))
     return cohorts.one_sided_ttest(month).select(F.lit("month").alias("archive"), "*").unionByName(
         cohorts.one_sided_ttest(reviewed).select(F.lit("cases").alias("archive"), "*"))
@@ -250,8 +250,7 @@ def one_sided_cohort_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detection_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of the suspicion rules, over the month's and the reviewed games."""
-    lines = tables.read_pgn_lines(spark, tables_dir).unionByName(tables.read_case_lines(spark, tables_dir))
-    stages = FairPlayStages(spark, tables_dir, lines=lines, folder="with-cases")
+    stages = FairPlayStages(spark, tables_dir, archives=("pgn_lines", "case_lines"))
     return detect.rule_evaluation(stages.histories, stages.suspects, tables.read_case_verdicts(spark, tables_dir),
                                   stages.lookup_outcomes)
 
@@ -277,17 +276,17 @@ def cohort_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- think time
 def clock_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clock reading of each game in seconds, split by side."""
-    return think_time.clock_table(FairPlayStages(spark, tables_dir).games)
+    return think_time.clock_table(FairPlayStages(spark, tables_dir).clocks)
 
 
 def game_move_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game and side, the time spent on each move."""
-    return think_time.move_time_table(FairPlayStages(spark, tables_dir).games)
+    return think_time.move_time_table(FairPlayStages(spark, tables_dir).clocks)
 
 
 def game_think_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and spread of each side's move times in every 600-second game."""
-    return think_time.game_think_time(FairPlayStages(spark, tables_dir).games)
+    return think_time.game_think_time(FairPlayStages(spark, tables_dir).clocks)
 
 
 def bot_think_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +319,7 @@ def chart_points_from_stored_reports(spark: SparkSession, tables_dir: str) -> Da
     """The points of the rating and infraction charts, from the report tables as stored."""
     stages = FairPlayStages(spark, tables_dir)
     stages.rating_distribution, stages.termination_pivot
-    stored = [tables.scan_parquet_tree(spark, stages.table_path(name))
+    stored = [tables.scan_parquet_tree(spark, stages.tables.folder(name))
               for name in ("rating_distribution", "termination_pivot")]
     return reports.chart_points(*map(reports.fill_and_truncate, stored))
 
@@ -333,21 +332,16 @@ def top_infraction_time_controls(spark: SparkSession, tables_dir: str) -> DataFr
 
 def export_games_by_time_control(spark: SparkSession, tables_dir: str,
                                  output_dir: str | None = None) -> DataFrame:
-    """Slow games written with one folder per base time, read back from the folder.
+    """Slow games written with one folder per base time, read back from there.
 
-    Without ``output_dir`` the export goes to a folder under the session's checkpoint
-    folder. A later filter on base_seconds reads only the matching partition.
+    The table ``slow_games_by_base_seconds`` is stored under ``output_dir``, by default beside
+    the other tables. A later filter on base_seconds reads only the matching folder. Each task
+    writes the games of few base times, and those of a common one are split over many tasks.
     """
-    if output_dir is None:
-        root = checkpoint_dir(spark)
-        if root is None:
-            raise RuntimeError("give output_dir or set spark.checkpoint.dir")
-        output_dir = f"{root.rstrip('/')}/slow_games_by_base_seconds"
-    slow = FairPlayStages(spark, tables_dir).slow_games
-    tables.sink_parquet(slow, output_dir, partition_by=["base_seconds"])
-    back = spark.read.schema(records.GAMES_SCHEMA).parquet(output_dir)
-    return back.select(*records.GAME_COLUMNS)
-
+    stages = FairPlayStages(spark, tables_dir)
+    store = TableStore(spark, output_dir) if output_dir else stages.tables
+    slow = stages.slow_games.hint("rebalance", "base_seconds")
+    return store.write("slow_games_by_base_seconds", slow, partition_by=["base_seconds"]).select(*records.GAME_COLUMNS)
 
 
 # ---------------------------------------------------------------- analytics over all games
@@ -428,7 +422,7 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games whose clock readings are impossible under their own time control."""
-    return analytics.clock_anomalies(FairPlayStages(spark, tables_dir).games)
+    return analytics.clock_anomalies(FairPlayStages(spark, tables_dir).clocks)
 
 
 def approx_daily_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,14 +471,9 @@ def fair_play_report_run(spark: SparkSession, tables_dir: str,
     """Every stage from the archive and the service log to the final reports.
 
     The archive is the folder's ``pgn_lines``, or the raw PGN files at ``pgn_files``.
-    Without ``output_root`` the run writes under the session's checkpoint folder.
+    Without ``output_root`` the tables are those of the other jobs.
     """
-    if output_root is None:
-        root = checkpoint_dir(spark)
-        if root is None:
-            raise RuntimeError("give output_root or set spark.checkpoint.dir")
-        output_root = f"{root.rstrip('/')}/fair_play_report"
-    return report_run.run_report(spark, tables_dir, output_root, pgn_files)
+    return report_run.run_report(spark, tables_dir, output_root, pgn_files).select("table_name", "row_count")
 
 
 def player_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -503,12 +492,12 @@ def cheater_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def untitled_bot_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot-likeness of every account from move timing, learned from titled bots."""
     s = FairPlayStages(spark, tables_dir)
-    return learn.bot_scores(learn.timing_features(s.games), s.bot_roster)
+    return learn.bot_scores(learn.timing_features(s.clocks), s.bot_roster)
 
 
 def think_time_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player-game scored for unusually fast, unusually steady move timing."""
-    return analytics.think_time_anomaly_scores(FairPlayStages(spark, tables_dir).games)
+    return analytics.think_time_anomaly_scores(FairPlayStages(spark, tables_dir).clocks)
 
 
 def collusion_rings(spark: SparkSession, tables_dir: str) -> DataFrame:

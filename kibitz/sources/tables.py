@@ -37,13 +37,13 @@ def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def read_pgn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_parquet(spark, table_path(tables_dir, "pgn_lines"), PGN_LINES_SCHEMA)
+def read_archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of PGN text lines: ``pgn_lines``, or ``case_lines`` with the games under review."""
+    return scan_parquet(spark, table_path(tables_dir, name), PGN_LINES_SCHEMA)
 
 
-def read_case_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive of games under review, in the format of ``pgn_lines``."""
-    return scan_parquet(spark, table_path(tables_dir, "case_lines"), PGN_LINES_SCHEMA)
+def read_pgn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_archive(spark, tables_dir, "pgn_lines")
 
 
 def read_case_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
