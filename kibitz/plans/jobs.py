@@ -483,16 +483,20 @@ def player_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- learned scores
 def cheater_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Likelihood of cheating for every regular human, learned from confirmed violators."""
-    s = FairPlayStages(spark, tables_dir)
-    features = learn.cheater_features(s.metrics, s.side_think_time, s.sides)
-    return learn.cheater_scores(features, s.lookup_outcomes)
+    """Likelihood of cheating for every regular human of the month's and the reviewed games,
+    learned from confirmed violators, the player's own label left out."""
+    month, cases = FairPlayStages(spark, tables_dir), FairPlayStages(spark, tables_dir, archives=("case_lines",))
+    features = [s.keep("cheater_features", lambda s=s: learn.cheater_features(s.metrics, s.side_think_time, s.sides))
+                for s in (month, cases)]
+    return learn.cheater_scores(*features, month.lookup_outcomes, tables.read_case_verdicts(spark, tables_dir))
 
 
 def untitled_bot_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bot-likeness of every account from move timing, learned from titled bots."""
+    """Bot-likeness of every account from move timing, learned from titled bots, the player's own
+    title left out."""
     s = FairPlayStages(spark, tables_dir)
-    return learn.bot_scores(learn.timing_features(s.clocks), s.bot_roster)
+    features = s.keep("timing_features", lambda: learn.timing_features(s.clocks))
+    return learn.bot_scores(features, s.games, s.bot_roster)
 
 
 def think_time_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
