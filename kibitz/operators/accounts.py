@@ -166,16 +166,23 @@ def lookup_accounts(players: DataFrame, fetch: Callable[[str], tuple[int, str]],
                     backoff_seconds: float = 1.0, concurrency: int = 1) -> DataFrame:
     """Ask the account service about ``players`` from the executors.
 
-    ``fetch(payload) -> (status, body)`` is the caller's transport; it must be importable
-    on the workers. Each batch is retried until it gets status 200 with a whole JSON array,
-    waiting longer each time, also when ``fetch`` raises a time-out or connection error; after ``max_attempts`` the task fails, and Spark's own task retry takes over.
-    ``concurrency`` partitions bound the number of requests in flight. Store the result
-    before reusing it, since a recomputed plan would ask again.
-
-    Returns the good replies as logged rows: batch_id, attempt, received_at, status, body.
+    Returns the good replies as logged rows: batch_id, attempt, received_at, status, body. Store
+    the result before reusing it, since a recomputed plan would ask again; ``LookupLedger`` does,
+    and resumes a lookup that was stopped.
     """
-    batches = request_batches(players, batch_size).repartition(concurrency)
+    return send_requests(request_batches(players, batch_size), fetch, max_attempts, backoff_seconds, concurrency).drop("names")
+
 
+def send_requests(batches: DataFrame, fetch: Callable[[str], tuple[int, str]], max_attempts: int = 4,
+                  backoff_seconds: float = 1.0, concurrency: int = 1) -> DataFrame:
+    """Sends every request (batch, payload) and returns its good reply beside its names.
+
+    ``fetch(payload) -> (status, body)`` is the caller's transport; it must be importable
+    on the workers. Each request is retried until it gets status 200 with a whole JSON array,
+    waiting longer each time, also when ``fetch`` raises a time-out or connection error; after
+    ``max_attempts`` the task fails, and Spark's own task retry takes over. ``concurrency``
+    partitions bound the number of requests in flight.
+    """
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
@@ -186,14 +193,14 @@ def lookup_accounts(players: DataFrame, fetch: Callable[[str], tuple[int, str]],
                     except OSError as error:
                         status, body = repr(error), None
                     if status == 200 and is_account_list(body):
-                        rows.append((int(batch), attempt, pd.Timestamp.now(tz="UTC"), status, body))
+                        rows.append((int(batch), payload, attempt, pd.Timestamp.now(tz="UTC"), status, body))
                         break
                     if attempt == max_attempts:
                         raise RuntimeError(
                             f"account service failed batch {batch} after {attempt} attempts "
                             f"(last status {status})")
                     time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            yield pd.DataFrame(rows, columns=["batch_id", "attempt", "received_at", "status", "body"])
+            yield pd.DataFrame(rows, columns=["batch_id", "names", "attempt", "received_at", "status", "body"])
 
-    schema = "batch_id long, attempt int, received_at timestamp, status int, body string"
-    return batches.select("batch", "payload").mapInPandas(ask, schema)
+    schema = "batch_id long, names string, attempt int, received_at timestamp, status int, body string"
+    return batches.repartition(concurrency).select("batch", "payload").mapInPandas(ask, schema)

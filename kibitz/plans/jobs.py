@@ -9,6 +9,8 @@ input opens them instead of parsing the archive again, and a result opened befor
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from kibitz.plans import report_run
 from kibitz.plans.stages import FairPlayStages
 from kibitz.sources import pgn_text, tables
 from kibitz.sources.snapshots import TableStore
+from kibitz.streaming.ledger import LookupLedger
 from kibitz.streaming.status import StatusStore
 
 
@@ -184,12 +187,34 @@ def account_lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FairPlayStages(spark, tables_dir).lookup_outcomes
 
 
-def confirmed_cheaters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def confirmed_cheaters(spark: SparkSession, tables_dir: str,
+                       fetch: Callable[[str], tuple[int, str]] | None = None) -> DataFrame:
     """Suspects the account service marks as terms-of-service violators, stored beside the
-    requests that ask about them."""
+    requests that ask about them.
+
+    The answers come from the service's log or, with ``fetch``, from the service itself (see
+    ``live_account_lookup``).
+    """
+    stages = FairPlayStages(spark, tables_dir)
+    if fetch is None:
+        stages.lookup_requests
+        return stages.confirmed
+    found = live_account_lookup(spark, tables_dir, fetch).where("status = 'confirmed'")
+    return stages.tables.write("confirmed_cheaters_live", found.select("player"))
+
+
+def live_account_lookup(spark: SparkSession, tables_dir: str, fetch: Callable[[str], tuple[int, str]], **asking) -> DataFrame:
+    """Asks the account service about every suspect and returns what it says of each.
+
+    ``fetch(payload) -> (status, body)`` sends one request of up to 300 names from a task.
+    Answers are kept in a ledger beside the stored tables: a run that was stopped goes on where
+    it ended. ``asking`` goes to ``LookupLedger.ask``.
+    """
     stages = FairPlayStages(spark, tables_dir)
-    stages.lookup_requests
-    return stages.confirmed
+    ledger = LookupLedger(spark, f"{stages.tables.root}/account_ledger/{stages.archive_key}")
+    ledger.ask(stages.suspects, fetch, **asking)
+    outcomes = accounts.lookup_outcomes(ledger.requests(), ledger.replies())
+    return accounts.suspect_statuses(stages.suspects, outcomes)
 
 
 def suspect_lookup_run(spark: SparkSession, tables_dir: str) -> DataFrame:

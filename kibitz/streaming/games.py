@@ -117,40 +117,73 @@ def metric_sums(games: DataFrame, sign: int = 1) -> DataFrame:
                                    for c in columns])
 
 
+#: What metrics need of a game's winning copy: everything but its moves.
+STATE_COLUMNS = [c for c in RECORD_PAYLOAD if c != "movetext"]
+STATE_SCHEMA = ", ".join(c for c in RECORD_SCHEMA.split(", ") if not c.startswith("movetext"))
+#: Begins the commit item of a version that holds all that the versions before it hold.
+BASE_MARK = "base"
+
+
+def _sums_of(copies: DataFrame, sign: int = 1) -> DataFrame:
+    return metric_sums(records.typed_game(copies.withColumn("movetext", F.lit(None).cast("string"))), sign)
+
+
 class MetricsStore:
-    """Per-player metrics kept as additive sums, one version per batch.
+    """Per-player metrics kept as additive sums beside a games store.
 
-    A batch adds the contribution of every game whose stored copy it replaces (or adds)
-    and subtracts the replaced copy's, so totals match a full recomputation. The
-    comparison uses only versions before the batch's own, so a replayed batch computes
-    the same change again and overwrites it.
+    A refresh takes in every version of the games store that it has not seen, whoever added it:
+    it adds the contribution of each game whose stored copy is new or better and subtracts that
+    of the copy it replaces, so totals match a full recomputation. The copies are kept without
+    their moves. After ``versions_per_base`` refreshes, copies and sums are written anew as one
+    version, and older ones are not read again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, versions_per_base: int = 16):
+        self.spark, self.versions_per_base = spark, versions_per_base
+        self.copies = VersionLog(spark, f"{root.rstrip('/')}/metric_games", STATE_SCHEMA)
         self.log = VersionLog(spark, f"{root.rstrip('/')}/metric_sums", SUMS_SCHEMA)
 
-    def apply(self, version: int, store: "GamesStore", lines: DataFrame) -> None:
-        fields = records.record_fields(lines)
-        incoming = records.latest_per_game(records.valid_records(fields), RECORD_PAYLOAD)
-        earlier = store.games_log.rows().where(F.col("version") < version).join(
-            incoming.select("tag_game_id"), "tag_game_id", "left_semi")
-        stored = records.latest_per_game(earlier, RECORD_PAYLOAD)
+    def _since_base(self, log: VersionLog, base: int) -> DataFrame:
+        return log.rows(self.log.commits()).where(F.col("version") >= base)
+
+    def _base(self) -> int:
+        return self.log.commits().where(F.col("item") == BASE_MARK).agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+
+    def refresh(self, store: GamesStore) -> None:
+        """Takes in what is new in ``store``. A refresh that was stopped is done again."""
+        seen = self.log.commits().where(F.col("item") != BASE_MARK).select(F.col("item").cast("long").alias("version"))
+        fresh = [r.version for r in store.games_log.commits().select("version").distinct().join(seen, "version", "left_anti").collect()]
+        if not fresh:
+            return
+        version, base = self.log.last_version() + 1, self._base()
+        incoming = records.latest_per_game(store.games_log.rows().where(F.col("version").isin(fresh)), STATE_COLUMNS)
+        earlier = self._since_base(self.copies, base).join(incoming.select("tag_game_id"), "tag_game_id", "left_semi")
+        stored = records.latest_per_game(earlier, STATE_COLUMNS)
         beats = incoming.alias("n").join(stored.alias("o"), "tag_game_id", "left").where(
             F.col("o.source").isNull()
             | (F.struct("n.ingested_at", "n.source", "n.line_no") > F.struct("o.ingested_at", "o.source", "o.line_no")))
-        added = beats.select("tag_game_id", *[F.col(f"n.{c}").alias(c) for c in RECORD_PAYLOAD if c != "tag_game_id"])
-        removed = beats.where(F.col("o.source").isNotNull()).select(
-            "tag_game_id", *[F.col(f"o.{c}").alias(c) for c in RECORD_PAYLOAD if c != "tag_game_id"])
-        change = metric_sums(records.typed_game(added)).unionByName(
-            metric_sums(records.typed_game(removed), sign=-1))
-        self.log.write(version, change)
-        self.log.commit(version, lines.select("source"))
+
+        def side(name: str) -> DataFrame:
+            return beats.where(F.col(f"{name}.source").isNotNull()).select(
+                *[F.col("tag_game_id") if c == "tag_game_id" else F.col(f"{name}.{c}") for c in STATE_COLUMNS])
+
+        self.copies.write(version, side("n"))
+        self.log.write(version, _sums_of(side("n")).unionByName(_sums_of(side("o"), sign=-1)))
+        self.log.commit(version, self.spark.createDataFrame([(str(v),) for v in fresh], "item string"))
+        if version - base >= self.versions_per_base:
+            self._write_base(version + 1, base)
+
+    def _write_base(self, version: int, base: int) -> None:
+        self.copies.write(version, records.latest_per_game(self._since_base(self.copies, base), STATE_COLUMNS))
+        self.log.write(version, self._totals(base))
+        self.log.commit(version, self.spark.createDataFrame([(BASE_MARK,)], "item string"))
+
+    def _totals(self, base: int) -> DataFrame:
+        columns = [c.split()[0] for c in SUMS_SCHEMA.split(", ")[1:]]
+        return self._since_base(self.log, base).groupBy("player").agg(*[F.sum(c).alias(c) for c in columns])
 
     def metrics(self) -> DataFrame:
-        totals = self.log.rows().groupBy("player").agg(
-            *[F.sum(c).alias(c) for c in ["games", "wins", "elo_sum", "elo_n", "opp_sum", "opp_n",
-                                         "diff_sum", "diff_n"]])
+        totals = self._totals(self._base())
         return totals.where(F.col("games") > 0).select(
             "player", F.col("games").alias("games_played"),
             round_ratio(F.col("wins"), F.col("games")).alias("win_rate"),

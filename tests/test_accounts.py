@@ -3,10 +3,13 @@ All names and replies are made up for the tests."""
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from kibitz.operators import accounts
+from kibitz.plans import jobs
+from kibitz.streaming.ledger import LookupLedger
 
 UTC = dt.timezone.utc
 BATCHES = "batch_id long, sent_at timestamp, names string"
@@ -99,3 +102,37 @@ def test_only_whole_arrays_of_objects_are_good_replies(spark):
     replies = spark.createDataFrame([(1, i, None, 200, b) for i, b in enumerate(bodies)], REPLIES)
     assert [r.username for r in accounts.parse_account_replies(replies).collect()] == ["B"]
     assert [accounts.is_account_list(b) for b in bodies] == [False, True, True, False, False, False, False, False]
+
+
+def test_a_stopped_lookup_resumes_without_asking_twice(spark, tmp_path):
+    # Made-up names; the service fails once at the request that holds p500 and keeps a list of what it was asked.
+    players = spark.createDataFrame([(f"p{i:03}{'x' if i % 3 == 0 else ''}",) for i in range(650)] + [("P001",)], "player string")
+    asked, down = str(tmp_path / "asked"), tmp_path / "down"
+    down.write_text("")
+
+    def fetch(payload):
+        if "p500" in payload and os.path.exists(str(down)):
+            return 502, "bad gateway"
+        with open(asked, "a") as log:
+            log.write(payload + "\n")
+        return 200, json.dumps([{"username": n, "tosViolation": n.endswith("x")} for n in payload.split(", ")])
+
+    ledger = LookupLedger(spark, str(tmp_path / "ledger"))
+    with pytest.raises(Exception):
+        ledger.ask(players, fetch, batch_size=50, round_size=1, max_attempts=1, backoff_seconds=0.0)
+    down.unlink()
+    before = ledger.answers().count()
+    assert ledger.ask(players, fetch, batch_size=50, round_size=4, backoff_seconds=0.0) >= 14 - before - 1
+    names = [n for line in open(asked).read().splitlines() for n in line.split(", ")]
+    assert len(names) == len(set(names)) and {n.lower() for n in names} == {r.player.lower() for r in players.collect()}
+    assert ledger.ask(players, fetch, batch_size=50) == 0
+    outcomes = accounts.lookup_outcomes(ledger.requests(), ledger.replies())
+    assert outcomes.where("status = 'found' AND tos_violation").count() == 217 and outcomes.count() == 650
+
+
+def test_confirmed_cheaters_can_come_from_the_service(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    suspects = {r.player for r in jobs.suspect_list(spark, tables_dir).collect()}
+    found = jobs.confirmed_cheaters(spark, tables_dir, fetch=lambda payload: (200, json.dumps(
+        [{"username": n.upper(), "tosViolation": n == min(payload.split(", "))} for n in payload.split(", ")])))
+    assert [r.player for r in found.collect()] == [min(suspects)]

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from kibitz.operators import records
+from kibitz.operators import players, records
 from kibitz.streaming import games as store_mod
 from tests.pgn_fixture import SCHEMA, at, game_lines, rows
 
@@ -50,3 +50,29 @@ def test_batch_runs_and_streams_share_one_store(spark):
     store = store_mod.GamesStore(spark, f"{root}/store")
     assert {g.game_id for g in store.games().collect()} == {"g1", "g2", "g3"}
     assert store.quarantine().count() == 1
+
+
+def _metrics_of(games):
+    return sorted(tuple(r) for r in players.player_metrics(
+        players.human_rows(players.player_game_rows(players.slow_games(games)))).collect())
+
+
+def test_metrics_follow_the_games_whoever_added_them(spark):
+    parts = _sources(spark)
+    root = tempfile.mkdtemp(prefix="kibitz-metrics-")
+    metrics = store_mod.MetricsStore(spark, f"{root}/metrics", versions_per_base=2)
+    store_mod.ingest_new_sources(spark, spark.createDataFrame(parts[0], SCHEMA), f"{root}/store")
+    # The re-export of g1 comes as a stream; only then are the metrics brought up to date.
+    spark.createDataFrame(parts[2], SCHEMA).coalesce(1).write.parquet(f"{root}/landing")
+    store_mod.start_game_ingest(store_mod.read_lines_stream(spark, f"{root}/landing"), f"{root}/store", f"{root}/progress",
+                                on_batch=lambda store, batch, version: metrics.refresh(store)).awaitTermination()
+    store = store_mod.GamesStore(spark, f"{root}/store")
+    assert _metrics_of(store.games()) == sorted(tuple(r) for r in metrics.metrics().collect()) != []
+    # An older copy of a game changes nothing; new games count. Old versions are no longer read.
+    late = [*rows("0.pgn", game_lines("g1", "ann", "bob"), at(1)), *parts[1]]
+    for source in ("0.pgn", "b.pgn"):
+        store_mod.ingest_new_sources(spark, spark.createDataFrame([r for r in late if r[0] == source], SCHEMA), f"{root}/store")
+        metrics.refresh(store)
+        metrics.refresh(store)
+        assert _metrics_of(store.games()) == sorted(tuple(r) for r in metrics.metrics().collect())
+    assert metrics._base() > 0
