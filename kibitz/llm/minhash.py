@@ -147,8 +147,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     firsts = filled.join(classes.select("print", F.col("first").alias("doc_id")), ["print", "doc_id"], "left_semi")
     banded = firsts.select("doc_id", F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    star = stored(banded.join(shared.select("band", "u"), "band").where("doc_id > u")
-                  .select("u", F.col("doc_id").alias("v")).distinct(), "candidates")
+    # Near copies share bands with many first documents. Each copy is tied to the least of these
+    # only, and that one to the others, which are the same for most copies.
+    near = banded.join(shared.select("band", "u"), "band").where("doc_id > u").groupBy("doc_id").agg(F.collect_set("u").alias("firsts"))
+    star = stored(near.select(F.array_min("firsts").alias("u"), F.explode(F.array_append("firsts", F.col("doc_id"))).alias("v"))
+                  .where("u < v").distinct(), "candidates")
 
     clusters = stored(_components(star).withColumnRenamed("component", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
