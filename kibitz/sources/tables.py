@@ -1,4 +1,4 @@
-"""Parquet tables: the inputs of a run and the stages it stores."""
+"""Parquet tables: the inputs of a run."""
 
 from __future__ import annotations
 
@@ -29,14 +29,6 @@ def scan_parquet_tree(spark: SparkSession, root: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet").parquet(root))
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a stage, replacing what an earlier run wrote there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of PGN text lines: ``pgn_lines``, or ``case_lines`` with the games under review."""
     return scan_parquet(spark, table_path(tables_dir, name), PGN_LINES_SCHEMA)
