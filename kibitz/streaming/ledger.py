@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +48,8 @@ class LookupLedger:
         version, sent = self.log.last_version() + 1, 0
         batches = accounts.request_batches(self.unanswered(players), batch_size)
         # Stored, so that a request holds the same names in every round.
-        todo = f"{self.log.root}/requests/from-version={version}"
-        batches.write.mode("overwrite").parquet(todo)
+        todo = f"{self.log.root}/requests/{uuid.uuid4().hex}"
+        batches.write.parquet(todo)
         batches = self.log.spark.read.schema(batches.schema).parquet(todo)
         total = batches.count()
         while sent < total:
