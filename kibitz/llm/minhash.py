@@ -3,7 +3,8 @@
 A text is the set of its word shingles. Every hash function gives two signature values, the
 smallest and the largest hash of the set, so half as many functions are evaluated as with
 minima alone; both agree between two sets with a chance equal to their similarity. Bands of
-signature values bring similar sets together, and links are confirmed on the full sets.
+signature values bring similar sets together. A pair is dropped if its signatures show that
+the sets are far less similar than asked for; the links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kibitz.llm.hashing import mix, sequence_hashes, text_bytes, word_hashes
@@ -33,8 +34,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(sequence_hashes(found, min(words, max(1, len(found)))))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key for each band of the signature of a non-empty set."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Smallest and largest values of a non-empty set under every hash function, one row each."""
     low = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     high = np.zeros(len(_FACTORS), dtype=np.uint64)
     for start in range(0, len(shingles), 1024):
@@ -43,13 +44,40 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         hashes *= np.uint64(0xBF58476D1CE4E5B9)
         np.minimum(low, hashes.min(axis=1), out=low)
         np.maximum(high, hashes.max(axis=1), out=high)
-    signature = np.concatenate([low, high]).reshape(BAND_VALUES, BANDS)
+    return np.stack([low, high])
+
+
+def band_keys(signed: np.ndarray) -> np.ndarray:
+    """One key for each band of a signature."""
     keys = np.arange(BANDS, dtype=np.uint64)
-    for values in signature:
+    for values in signed.reshape(BAND_VALUES, BANDS):
         keys = mix(keys * np.uint64(0x2545F4914F6CDD1D) + values)
     return keys
 
 
+#: Numbers in a sketch; each holds four bits of 16 signature values.
+SKETCH_LONGS = 4
+_NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
+
+
+def sketch(signed: np.ndarray) -> np.ndarray:
+    """Four bits of every one of 64 signature values, to estimate similarities from."""
+    bits = (signed[:, :SKETCH_LONGS * 8] >> np.uint64(20)) & np.uint64(15)
+    return np.bitwise_or.reduce(bits.reshape(SKETCH_LONGS, 16) << _NIBBLES, axis=1)
+
+
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches agree in at least two thirds of the values that are expected for
+    ``percent``. At 80% that leaves out a similar pair about once in ten million."""
+    differing = F.lit(0)
+    for i in range(SKETCH_LONGS):
+        x = a[i].bitwiseXOR(b[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differing += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return 150 * (16 * SKETCH_LONGS - differing) >= percent * 16 * SKETCH_LONGS
+
+
 #: Documents of a candidate cluster that one task compares at once.
 CHUNK = 256
 
@@ -110,6 +138,52 @@ def _components(links: DataFrame) -> DataFrame:
     return components_of(links, nodes).select(F.col("player").alias("doc_id"), "component")
 
 
+def sign_texts(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, n_shingles, a fingerprint of the shingle set, band keys and sketch of ``texts``
+    (doc_id, text). Texts without words have no keys and no sketch."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, prints, keys, sketches, done = [], [], [], [], {}
+            for text in batch.column(1).to_pylist():
+                if text not in done:
+                    shingles = shingle_set(text, shingle_words)
+                    signed = signature(shingles) if len(shingles) else None
+                    done[text] = (len(shingles), hashlib.sha256(shingles.tobytes()).digest()[:16],
+                                  *(np.empty(0, np.int64) if signed is None else made(signed).view(np.int64)
+                                    for made in (band_keys, sketch)))
+                for column, value in zip((sizes, prints, keys, sketches), done[text]):
+                    column.append(value)
+            lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(k) for k in found]).astype(np.int32)),
+                                              pa.array(np.concatenate(found or [np.empty(0, np.int64)])))
+                     for found in (keys, sketches)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), *lists],
+                names=["doc_id", "n_shingles", "print", "bands", "sketch"])
+
+    return texts.mapInArrow(sign, "doc_id long, n_shingles long, print binary, bands array<long>, sketch array<long>")
+
+
+def candidate_edges(signed: DataFrame, percent: int) -> DataFrame:
+    """Edges (u, v) that connect texts which may be similar, from their band keys and sketches.
+
+    Every text is held against the first one of each band it shares, so the number of pairs
+    grows with the number of texts. A similar pair is connected by any of the bands that it
+    shares with no earlier, unrelated text. Of 40 bands a pair at 80% shares 13 on average.
+    """
+    banded = signed.select("doc_id", F.explode("bands").alias("band")).distinct()
+    sketches = signed.groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = shared.join(sketches.select(F.col("doc_id").alias("u"), F.col("sketch").alias("of_u")), "u").select("band", "u", "of_u")
+    met = banded.join(leaders, "band").where("doc_id > u").groupBy("doc_id").agg(F.collect_set(F.struct("u", "of_u")).alias("met"))
+    # Near copies share bands with many first texts. Each copy is tied to the least of these
+    # only, and that one to the others, which are the same for most copies.
+    firsts = met.join(sketches, "doc_id").select("doc_id", F.transform(
+        F.filter("met", lambda m: _may_be_similar(m["of_u"], F.col("sketch"), percent)), lambda m: m["u"]).alias("firsts"))
+    return (firsts.where(F.size("firsts") > 0)
+            .select(F.array_min("firsts").alias("u"), F.explode(F.array_append("firsts", F.col("doc_id"))).alias("v"))
+            .where("u < v").distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of similar texts among ``docs`` (doc_id long, text).
 
@@ -118,40 +192,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links) and kept (the one document that stays of each group). Null, empty and blank texts
     have no shingles and no links; repeated rows are returned each; other columns are ignored.
 
-    Texts with equal sets are represented by one of them. Band keys that several
-    representatives share join them into clusters, in two steps: every chunk of a cluster is
+    Texts with equal sets are represented by one of them. Representatives that may be similar
+    by their signatures form clusters, which are compared in two steps: every chunk of a cluster is
     compared within itself and with the cluster's first document; then documents that are
     still apart are compared across chunks. Chunks whose documents are all linked already
     need no comparison, so a large group of near copies costs about as much as its size.
     """
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, prints, keys, done = [], [], [], {}
-            for text in batch.column(1).to_pylist():
-                if text not in done:
-                    shingles = shingle_set(text, shingle_words)
-                    done[text] = (len(shingles), hashlib.sha256(shingles.tobytes()).digest()[:16],
-                                  band_keys(shingles).view(np.int64) if len(shingles) else np.empty(0, np.int64))
-                for column, value in zip((sizes, prints, keys), done[text]):
-                    column.append(value)
-            offsets = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.empty(0, np.int64)])))],
-                names=["doc_id", "n_shingles", "print", "bands"])
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, print binary, bands array<long>"), "signatures")
+    signed = stored(sign_texts(texts, shingle_words), "signatures")
     filled = signed.where("n_shingles > 0")
     classes = stored(filled.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "classes")
     firsts = filled.join(classes.select("print", F.col("first").alias("doc_id")), ["print", "doc_id"], "left_semi")
-    banded = firsts.select("doc_id", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("u"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Near copies share bands with many first documents. Each copy is tied to the least of these
-    # only, and that one to the others, which are the same for most copies.
-    near = banded.join(shared.select("band", "u"), "band").where("doc_id > u").groupBy("doc_id").agg(F.collect_set("u").alias("firsts"))
-    star = stored(near.select(F.array_min("firsts").alias("u"), F.explode(F.array_append("firsts", F.col("doc_id"))).alias("v"))
-                  .where("u < v").distinct(), "candidates")
+    star = stored(candidate_edges(firsts, percent), "candidates")
 
     clusters = stored(_components(star).withColumnRenamed("component", "cluster"), "clusters")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
