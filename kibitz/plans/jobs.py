@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibitz.operators import (accounts, analytics, archive, cohorts, detect, graph, players,
+from kibitz.operators import (accounts, analytics, archive, cohorts, detect, graph, investigations, players,
                               records, reports, think_time)
 from kibitz.operators import learn
 from kibitz.plans import report_run
@@ -532,3 +532,20 @@ def think_time_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame
 def collusion_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of accounts that play mostly each other, with results and rating inside."""
     return analytics.collusion_rings(FairPlayStages(spark, tables_dir).games)
+
+
+# ---------------------------------------------------------------- closer looks
+def simultaneous_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with several games running at the same moment."""
+    return investigations.simultaneous_games(FairPlayStages(spark, tables_dir).clocks)
+
+
+def sudden_form_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The game after which each player's results rose most against expectation."""
+    return investigations.sudden_form_changes(FairPlayStages(spark, tables_dir).sides)
+
+
+def tournament_standings_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tournament's standings, with and without confirmed cheaters and their games."""
+    stages = FairPlayStages(spark, tables_dir)
+    return investigations.tournament_standings(stages.games, stages.confirmed)

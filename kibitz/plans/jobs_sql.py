@@ -726,3 +726,56 @@ PLAYER_ENGINE_ACCURACY_SQL = _with(GAMES_CTE, r"""
 SELECT CASE WHEN place % 2 = 0 THEN white ELSE black END AS player, count(DISTINCT game_id) AS games,
   count(*) AS moves, avg(greatest(0, CASE WHEN place % 2 = 0 THEN fall ELSE -fall END)) AS avg_loss
 FROM falls WHERE place > 0 GROUP BY 1""")
+
+SIMULTANEOUS_GAMES_SQL = _with(THINK_CTE, """
+, spans AS (
+  SELECT g.game_id, g.white, g.black, epoch(g.played_at)::BIGINT AS a, epoch(g.played_at)::BIGINT
+    + CASE WHEN len(white_clock) > 0 THEN greatest(0, white_clock[1] - white_clock[-1] + (len(white_clock) - 1) * g.increment) ELSE 0 END
+    + CASE WHEN len(black_clock) > 0 THEN greatest(0, black_clock[1] - black_clock[-1] + (len(black_clock) - 1) * g.increment) ELSE 0 END AS b
+  FROM games g JOIN sides USING (game_id)
+  WHERE g.played_at IS NOT NULL AND g.base_seconds IS NOT NULL AND g.increment IS NOT NULL
+), own AS (SELECT white AS player, game_id, a, b FROM spans UNION SELECT black, game_id, a, b FROM spans),
+met AS (
+  SELECT x.player, x.game_id, x.a, x.b, count(y.game_id) FILTER (WHERE y.game_id <> x.game_id) AS others,
+    count(y.game_id) FILTER (WHERE y.a <= x.a) AS at_start
+  FROM own x LEFT JOIN own y ON y.player = x.player AND x.b > x.a AND y.b > y.a AND y.a < x.b AND x.a < y.b
+  GROUP BY ALL
+), reach AS (
+  SELECT *, max(b) OVER (PARTITION BY player ORDER BY a, b, game_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM met
+)
+SELECT player, count(*) AS games, count(*) FILTER (WHERE others > 0) AS overlapped_games, max(at_start) AS max_at_once,
+  sum(greatest(0, b - greatest(a, coalesce(reached, a))))::BIGINT AS busy_seconds
+FROM reach GROUP BY player""")
+
+SUDDEN_FORM_CHANGES_SQL = _with(SIDES_CTE, """
+, rated AS (
+  SELECT player, played_at, game_id, CASE WHEN won THEN 1.0 WHEN drew THEN 0.5 ELSE 0.0 END::DOUBLE
+    - 1 / (1 + pow(10, (opp_elo - own_elo) / 400)) AS surplus
+  FROM sides WHERE won IS NOT NULL AND own_elo IS NOT NULL AND opp_elo IS NOT NULL AND played_at IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER w AS k, count(*) OVER (PARTITION BY player) AS n, avg(surplus) OVER w AS before,
+    avg(surplus) OVER (PARTITION BY player ORDER BY played_at, game_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after,
+    lead(played_at) OVER (PARTITION BY player ORDER BY played_at, game_id) AS changed_at
+  FROM rated WINDOW w AS (PARTITION BY player ORDER BY played_at, game_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT player, n AS games, k AS games_before, changed_at, round(after - before, 6) AS rise
+FROM placed WHERE k BETWEEN 10 AND n - 10
+QUALIFY row_number() OVER (PARTITION BY player ORDER BY round((after - before) * sqrt(k * (n - k) / n), 9) DESC, k) = 1""")
+
+TOURNAMENT_STANDINGS_RESTATED_SQL = _with(CONFIRMED_CTE, """
+, held AS (
+  SELECT *, white NOT IN (SELECT player FROM confirmed) AND black NOT IN (SELECT player FROM confirmed) AS clean
+  FROM games WHERE contains(event, ' tournament ')
+), own AS (
+  SELECT event, game_id, clean, white AS player, CASE winner WHEN 'white' THEN 1 WHEN 'draw' THEN 0.5 ELSE 0 END AS p FROM held
+  UNION ALL
+  SELECT event, game_id, clean, black, CASE winner WHEN 'black' THEN 1 WHEN 'draw' THEN 0.5 ELSE 0 END FROM held
+), summed AS (
+  SELECT event, player, player IN (SELECT player FROM confirmed) AS confirmed, count(DISTINCT game_id) AS games, sum(p) AS points,
+    count(DISTINCT game_id) FILTER (WHERE clean) AS clean_games, coalesce(sum(p) FILTER (WHERE clean), 0) AS clean_points
+  FROM own GROUP BY event, player
+)
+SELECT event, player, confirmed, games, points, rank() OVER (PARTITION BY event ORDER BY points DESC) AS place,
+  CASE WHEN NOT confirmed THEN clean_games END AS clean_games, CASE WHEN NOT confirmed THEN clean_points END AS clean_points,
+  CASE WHEN NOT confirmed THEN rank() OVER (PARTITION BY event, confirmed ORDER BY clean_points DESC) END AS clean_place
+FROM summed""")
