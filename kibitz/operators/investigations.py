@@ -1,10 +1,14 @@
-"""Closer looks at accounts and events: games at the same time, sudden form, restated standings."""
+"""Closer looks at accounts and events: games at the same time, sudden form, restated standings
+and the evidence for open reviews."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kibitz.operators.analytics import engine_accuracy, results_above_expectation
+from kibitz.operators.detect import percentile_disc
+
 
 def simultaneous_games(clocks: DataFrame) -> DataFrame:
     """Per player: games, how many of them ran while another one did, the most at one moment,
@@ -114,3 +118,25 @@ def tournament_standings(games: DataFrame, confirmed: DataFrame) -> DataFrame:
     return (standings.join(_places(standings, "points", "place"), ["event", "points"])
             .join(_places(standings.where("NOT confirmed"), "clean_points", "clean_place"), ["event", "clean_points"], "left")
             .select("event", "player", "confirmed", "games", "points", "place", "clean_games", "clean_points", "clean_place"))
+
+
+def review_dossiers(verdicts: DataFrame, sides: DataFrame, games: DataFrame, side_think_time: DataFrame,
+                    flagged: DataFrame) -> DataFrame:
+    """The evidence on every account without a verdict in ``verdicts`` (player, verdict), with or
+    without games. Only rows of such accounts are aggregated."""
+    still_open = verdicts.where("verdict IS NULL").select("player")
+    violators = verdicts.where("verdict = 'violation'").select(F.col("player").alias("opponent"), F.lit(1).alias("violator"))
+    own = sides.join(still_open, "player", "left_semi")
+    # A game against oneself is one game.
+    once = own.where("side = 'white' OR player != opponent").join(violators, "opponent", "left")
+    counts = once.groupBy("player").agg(F.count(F.lit(1)).alias("games"), F.count("violator").alias("violator_games"))
+    steady = side_think_time.join(still_open, "player", "left_semi").where("mean > 0").withColumn(
+        "ratio", F.col("stddev") / F.col("mean")).groupBy("player").agg(percentile_disc("ratio", 0.5).alias("steadiness"))
+    evidence = [counts, results_above_expectation(own).select("player", "z"), engine_accuracy(games).select("player", "avg_loss"),
+                steady, flagged.select("player", F.lit(True).alias("flagged"))]
+    dossiers = still_open
+    for part in evidence:
+        dossiers = dossiers.join(part, "player", "left")
+    return dossiers.select("player", F.coalesce("games", F.lit(0)).alias("games"), "z", "avg_loss", "steadiness",
+                           F.coalesce("flagged", F.lit(False)).alias("flagged"),
+                           F.coalesce("violator_games", F.lit(0)).alias("violator_games"))

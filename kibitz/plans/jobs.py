@@ -549,3 +549,11 @@ def tournament_standings_restated(spark: SparkSession, tables_dir: str) -> DataF
     """Every tournament's standings, with and without confirmed cheaters and their games."""
     stages = FairPlayStages(spark, tables_dir)
     return investigations.tournament_standings(stages.games, stages.confirmed)
+
+
+def open_review_dossiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The evidence on every account whose fair-play review is still open, from the month's and the
+    reviewed games."""
+    stages = FairPlayStages(spark, tables_dir, archives=("pgn_lines", "case_lines"))
+    return investigations.review_dossiers(tables.read_case_verdicts(spark, tables_dir), stages.sides, stages.games,
+                                          stages.side_think_time, stages.flagged)

@@ -779,3 +779,18 @@ SELECT event, player, confirmed, games, points, rank() OVER (PARTITION BY event
   CASE WHEN NOT confirmed THEN clean_games END AS clean_games, CASE WHEN NOT confirmed THEN clean_points END AS clean_points,
   CASE WHEN NOT confirmed THEN rank() OVER (PARTITION BY event, confirmed ORDER BY clean_points DESC) END AS clean_place
 FROM summed""")
+
+OPEN_REVIEW_DOSSIERS_SQL = _with(THINK_CTE, f"""
+, steady AS (SELECT player, quantile_disc(stddev / mean, 0.5) AS steadiness FROM think_sides WHERE mean > 0 GROUP BY player),
+own AS (SELECT white AS player, game_id, black AS opponent FROM games UNION SELECT black, game_id, white FROM games),
+met AS (
+  SELECT player, count(*) AS games,
+    count(*) FILTER (WHERE opponent IN (SELECT player FROM case_verdicts WHERE verdict = 'violation')) AS violator_games
+  FROM own GROUP BY player
+)
+SELECT v.player, coalesce(met.games, 0) AS games, e.z, a.avg_loss, steady.steadiness,
+  v.player IN (SELECT player FROM flagged) AS flagged, coalesce(met.violator_games, 0) AS violator_games
+FROM case_verdicts v LEFT JOIN met ON met.player = v.player LEFT JOIN steady ON steady.player = v.player
+LEFT JOIN ({RESULTS_ABOVE_EXPECTATION_SQL}) e ON e.player = v.player
+LEFT JOIN ({PLAYER_ENGINE_ACCURACY_SQL}) a ON a.player = v.player
+WHERE v.verdict IS NULL""").replace("FROM pgn_lines", "FROM (SELECT * FROM pgn_lines UNION ALL SELECT * FROM case_lines)")

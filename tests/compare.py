@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("pgn_lines", "lookup_batches", "account_replies")
+TABLES = ("pgn_lines", "lookup_batches", "account_replies", "case_lines", "case_verdicts")
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
