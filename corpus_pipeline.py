@@ -18,24 +18,25 @@ from kibitz.sources.tables import table_path
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key in place of doc_id, which moves to given_id. Only equal rows share
-    a key.
+    """The text and source of ``docs`` with a key as doc_id. Only equal rows share a key. All
+    columns but the text also lie in the struct ``others``, where no name of theirs can clash.
 
     The key is the doc_id itself. Where that is null or stands for different rows, it is a
     fingerprint of the row from 2 ** 62 on, so that such rows come after the others.
     """
-    row = F.xxhash64(*docs.columns)
-    shared = (docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    rows = docs.select("doc_id", "text", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"),
+                       F.xxhash64(*docs.columns).alias("print"))
+    shared = (rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("print").alias("low"), F.max("print").alias("high"))
               .where("low < high").select("doc_id", F.lit(True).alias("is_shared")))
-    marked = docs.withColumn("is_shared", F.lit(False)) if shared.isEmpty() else docs.join(shared, "doc_id", "left")
-    fingerprint = row.bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
-    key = F.when(F.col("doc_id").isNull() | F.coalesce("is_shared", F.lit(False)), fingerprint).otherwise(F.col("doc_id").cast("long"))
-    return marked.select(key.alias("doc_id"), F.col("doc_id").alias("given_id"), *[c for c in docs.columns if c != "doc_id"])
+    marked = rows.withColumn("is_shared", F.lit(False)) if shared.isEmpty() else rows.join(shared, "doc_id", "left")
+    late = F.col("print").bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    key = F.when(F.col("doc_id").isNull() | F.coalesce("is_shared", F.lit(False)), late).otherwise(F.col("doc_id").cast("long"))
+    return marked.select(key.alias("doc_id"), "text", "source", "others")
 
 
 def with_own_ids(keyed: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows as they were before ``with_keys``."""
-    return keyed.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(columns)
+    """The rows as they were before ``with_keys``, with the texts they have now."""
+    return keyed.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

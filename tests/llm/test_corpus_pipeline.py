@@ -58,3 +58,15 @@ def test_mix_takes_rows_as_often_as_the_targets_ask(spark, rows):
     assert words["a"] == pytest.approx(total / 3, abs=300) and words["b"] == pytest.approx(total * 2 / 3, abs=300)
     # Source b is smaller than its target, so each of its rows is taken at least once.
     assert all(found[row] >= n for row, n in given.items() if row[2] == "b")
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages,
+                                   corpus_pipeline.mix_to_weights])
+def test_further_columns_stay_whatever_their_names(spark, rows, stage):
+    docs = _table(spark, rows)
+    names = ["given_id", "id", "found", "times_taken", "is_shared", "others", "print"]
+    wide = docs.select("*", *[docs.n_chars.alias(name) for name in names])
+    found = stage(spark, wide, "")
+    assert found.columns == wide.columns
+    assert {(r.doc_id, r.text) for r in found.collect() if all(r[n] == len(r.text or "") for n in names)} >= {
+        (i, t) for i, t, s in rows if s == "b"}
