@@ -10,7 +10,8 @@ New batches of documents get suffix arrays of their own and are merge-scanned wi
 arrays that exist already. Arrays of equal size are merged, so that after n batches there
 are at most log2(n) + 1 of them. A run that equals an earlier one is removed whole. Where
 only the anchors are equal, the texts decide: the strings of these runs are compared one by
-one in a second scan.
+one in a second scan. Most chance matches of an anchor need none: equal strings also agree in
+half of what lies beside it, of which each run keeps short fingerprints.
 """
 
 from __future__ import annotations
@@ -34,13 +35,28 @@ BLOCK_RUNS = 1 << 18
 ROW = "kind int, slice int, state int, rows binary"
 #: Flipped in packed ids, so that unsigned order is the order of signed ids.
 _SIGN = np.uint64(1 << 63)
+#: A run's number of strings is in the low half of its column, the fingerprints of what lies
+#: beside its anchor are in the high half.
+_COUNT = np.uint64((1 << 32) - 1)
+_BEFORE, _AFTER = np.uint64(32), np.uint64(48)
 RUNS, SPANS, UNSURE = 0, 1, 2
 FRESH, MERGED, LEFT = 0, 1, 2
 
 
+def _beside(hashes: RangeHashes, anchors: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """16 bits each for the bytes before and after the anchors of runs, not 0 where a run has a
+    string that holds them. Every string holds one of the two ranges."""
+    before = (length - GRAM) // 2
+    found = np.zeros(len(anchors), np.uint64)
+    for place, has, low, high in ((_BEFORE, anchors - starts >= before, anchors - before, anchors + GRAM),
+                                  (_AFTER, anchors - (starts + counts - 1) < before, anchors, anchors + length - before + 1)):
+        found[has] |= np.maximum(mix(hashes.of(low[has], high[has])) >> np.uint64(48), np.uint64(1)) << place
+    return found
+
+
 def anchored_runs(data: np.ndarray, length: int) -> np.ndarray:
     """Runs of a text's strings with the same anchor, as columns: anchor fingerprint, run
-    fingerprint, start, number of strings."""
+    fingerprint, start, number of strings with what ``_beside`` gives."""
     found = []
     for begin in range(0, max(0, len(data) - length + 1), _PART):
         part = data[begin:begin + _PART + length - 1]
@@ -60,7 +76,8 @@ def anchored_runs(data: np.ndarray, length: int) -> np.ndarray:
         run = mix(own + (anchors[starts] - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                   + counts.astype(np.uint64))
         # Anchors are small hashes by choice; mixed again, they spread over the whole range.
-        found.append(np.stack([mix(grams[anchors[starts]]), run, (starts + begin).astype(np.uint64), counts.astype(np.uint64)]))
+        found.append(np.stack([mix(grams[anchors[starts]]), run, (starts + begin).astype(np.uint64),
+                               counts.astype(np.uint64) | _beside(hashes, anchors[starts], starts, counts, length)]))
     return np.concatenate(found, axis=1) if found else np.empty((4, 0), np.uint64)
 
 
@@ -106,7 +123,20 @@ def _by_document(kind: int, rows: np.ndarray, slices: int) -> Iterator[tuple[int
 
 
 def _spans(rows: np.ndarray, length: int) -> np.ndarray:
-    return np.stack([rows[2], rows[3], rows[4] + np.uint64(length - 1)])
+    return np.stack([rows[2], rows[3], (rows[4] & _COUNT) + np.uint64(length - 1)])
+
+
+def _may_share(rows: np.ndarray) -> np.ndarray:
+    """Marks runs (sorted by anchor) that may have a string in common with another run, one of
+    the two being new."""
+    anchor = np.cumsum(np.diff(rows[0], prepend=rows[0][:1] + np.uint64(1)) != 0).astype(np.uint64)
+    marked = np.zeros(rows.shape[1], dtype=bool)
+    for place in (_BEFORE, _AFTER):
+        beside = rows[4] >> place & np.uint64(0xFFFF)
+        at = np.flatnonzero(beside)
+        _, group = np.unique(anchor[at] << np.uint64(16) | beside[at], return_inverse=True)
+        marked[at] |= ((np.bincount(group) > 1) & (np.bincount(group, weights=rows[5, at] == FRESH) > 0))[group]
+    return marked
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -161,12 +191,8 @@ def _merge_scan(length: int, slices: int, keep: bool, look_closer: bool) -> Call
         if again.any():
             out += _by_document(SPANS, _spans(rows[:, again], length), slices)
         rows = rows[:, first]
-        if look_closer:
-            group = np.cumsum(np.diff(rows[0], prepend=rows[0][:1] + np.uint64(1)) != 0) - 1
-            unsure = (np.bincount(group) > 1) & (np.bincount(group, weights=rows[5] == FRESH) > 0)
-            close = unsure[group]
-            if close.any():
-                out += _by_document(UNSURE, rows[[2, 3, 4, 0]][:, close], slices)
+        if look_closer and (close := _may_share(rows)).any():
+            out += _by_document(UNSURE, np.stack([rows[2], rows[3], rows[4] & _COUNT, rows[0]])[:, close], slices)
         if keep and (stays := rows[5] != LEFT).any():
             out += _slices(RUNS, rows[0, stays], rows[:5, stays], slices)
         return pa.Table.from_batches([_batch(out)])
