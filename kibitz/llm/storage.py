@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibitz.session import checkpoint_dir
+from kibitz.session import checkpoint_dir, shuffles_freed
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:
@@ -27,5 +27,6 @@ def shared_folder(spark: SparkSession, label: str) -> str:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet and read back, so later steps never recompute it."""
     path = shared_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

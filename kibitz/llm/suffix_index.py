@@ -293,7 +293,8 @@ def _cut(data: bytes, gone: np.ndarray) -> bytes:
 def without_repeats(docs: DataFrame, length: int = 100, batches: int = 3) -> DataFrame:
     """The rows of ``docs`` (doc_id long, text, any others), their texts without what
     ``remove_repeats`` removes. Rows without a doc_id keep their texts."""
-    spans = repeated_spans(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), length, batches)
+    # Stored, so that the search's own shuffles are gone when all columns are shuffled here.
+    spans = stored(repeated_spans(docs.select("doc_id", "text").where("doc_id IS NOT NULL"), length, batches), "passages")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
