@@ -4,10 +4,10 @@ The archive arrives as a table of text lines (source file, line number, text). A
 record starts at every `[Event "` line and runs to the line before the next one.
 Finding the start of each line's record is a running maximum over a file's lines;
 to keep a very large file from landing in one task, lines are cut into buckets of
-``bucket_lines`` consecutive line numbers. A window inside each bucket gives the
-start for lines after the bucket's first Event line, and a small per-file window
-over the bucket maxima carries the last start into the buckets that follow. Both
-windows are bounded: one by the bucket size, one by the number of buckets.
+``bucket_lines`` consecutive line numbers. A first scan finds each bucket's first Event
+line. Lines before it go to the bucket in which their record starts, so that every record
+is whole in one bucket and the text is shuffled once: the window that finds the starts and
+the aggregation of each record's lines both work on the buckets as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from kibitz.functions import pgn
 
 DEFAULT_BUCKET_LINES = 1 << 16
+#: Stored bytes of archive lines that one task puts together, so that it sorts them in memory.
+TASK_BYTES = 4 << 20
 
 # Tags projected into the parsed record, with the column each becomes.
 RECORD_TAGS = {
@@ -51,35 +53,41 @@ def clean_lines(pgn_lines: DataFrame) -> DataFrame:
         "source", "line_no", "ingested_at", pgn.strip_cr(F.col("line")).alias("line"))
 
 
-def assign_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """Adds ``record_line_no``, the line number of the line's record; drops lines before
-    a file's first record. Exact copies of a line get the same record."""
-    bucketed = lines.withColumn(
-        "bucket", F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("long")
-    ).withColumn("event_no", F.when(pgn.is_event_line(F.col("line")), F.col("line_no")))
+def _by_bucket(lines: DataFrame, stored_bytes: int) -> DataFrame:
+    """Clusters ``lines`` by source and bucket, over more tasks than usual for a large archive."""
+    tasks = stored_bytes // TASK_BYTES
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Rows that are not read from files have no known size, which Spark states as a huge one.
+    return lines.repartition(tasks, "source", "bucket") if usual < tasks < 1 << 20 else lines
 
-    in_bucket = (Window.partitionBy("source", "bucket").orderBy("line_no")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = bucketed.withColumn("local_start", F.max("event_no").over(in_bucket))
 
-    earlier_buckets = (Window.partitionBy("source").orderBy("bucket")
+def assign_records(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Adds ``record_line_no``, the line number of the line's record, and ``bucket``, which all
+    lines of a record share; drops lines before a file's first record. Exact copies of a line
+    get the same record. Rows are clustered by source and bucket."""
+    own = F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("long")
+    event_no = F.when(pgn.is_event_line(F.col("line")), F.col("line_no"))
+
+    earlier_buckets = (Window.partitionBy("in_source").orderBy("own")
                        .rowsBetween(Window.unboundedPreceding, -1))
-    # The bucket maxima come from the windowed rows, which are already clustered by
-    # (source, bucket): the archive is read once and this aggregate needs no shuffle.
-    carry = (local.groupBy("source", "bucket").agg(F.max("event_no").alias("bucket_start"))
-             .select("source", "bucket",
-                     F.max("bucket_start").over(earlier_buckets).alias("carry_start")))
+    starts = (lines.groupBy(F.col("source").alias("in_source"), own.alias("own"))
+              .agg(F.min(event_no).alias("first_start"))
+              .withColumn("carried", F.max(F.when(F.col("first_start").isNotNull(), F.col("own"))).over(earlier_buckets)))
 
-    return (local.join(carry, ["source", "bucket"], "left")
-            .withColumn("record_line_no", F.coalesce("local_start", "carry_start"))
-            .where(F.col("record_line_no").isNotNull())
-            .drop("bucket", "event_no", "local_start", "carry_start"))
+    # One small row for each bucket of a file, so every task can have them all.
+    dealt = lines.join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("in_source")) & (own == F.col("own"))).withColumn(
+        "bucket", F.when(F.col("line_no") >= F.col("first_start"), F.col("own")).otherwise(F.col("carried")))
+    in_bucket = (Window.partitionBy("source", "bucket").orderBy("line_no")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stored_bytes = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return (_by_bucket(dealt.where(F.col("bucket").isNotNull()).select(*lines.columns, "bucket"), stored_bytes)
+            .withColumn("record_line_no", F.max(event_no).over(in_bucket)))
 
 
 def split_records(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """One row per record: source, line_no of its first line, n_lines, text, ingested_at."""
     lines = assign_records(clean_lines(pgn_lines), bucket_lines)
-    grouped = lines.groupBy("source", "record_line_no").agg(
+    grouped = lines.groupBy("source", "bucket", "record_line_no").agg(
         F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("record_lines"),
         F.max("ingested_at").alias("ingested_at"),
     )
@@ -99,10 +107,10 @@ def tagged_lines(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
 
 
 def tag_record_lines(lines: DataFrame) -> DataFrame:
-    """Adds tag and value to lines that already carry ``record_line_no``."""
+    """Adds tag and value to lines that already carry ``record_line_no`` and ``bucket``."""
     named = lines.withColumn("tag", pgn.tag_name(F.col("line")))
     return named.select(
-        "source", "record_line_no", "line_no", "line", "ingested_at", "tag",
+        "source", "bucket", "record_line_no", "line_no", "line", "ingested_at", "tag",
         pgn.tag_value(F.col("line"), F.col("tag")).alias("value"),
     )
 
@@ -110,7 +118,7 @@ def tag_record_lines(lines: DataFrame) -> DataFrame:
 def extract_tags(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
     """One row per record and tag name; a repeated tag keeps its later line's value."""
     tags = tagged_lines(pgn_lines, bucket_lines).where(F.col("tag").isNotNull())
-    return tags.groupBy("source", "record_line_no", "tag").agg(
+    return tags.groupBy("source", "bucket", "record_line_no", "tag").agg(
         F.max_by("value", "line_no").alias("value")
     ).select("source", F.col("record_line_no").alias("line_no"), "tag", "value")
 
@@ -146,7 +154,7 @@ def fields_of_tagged_lines(lines: DataFrame, with_fingerprint: bool = False) ->
     if with_fingerprint:
         aggs.append(F.collect_set(F.when(F.col("tag").isNotNull(),
                                          F.struct("line_no", "tag", "value"))).alias("tag_lines"))
-    grouped = lines.groupBy("source", "record_line_no").agg(*aggs)
+    grouped = lines.groupBy("source", "bucket", "record_line_no").agg(*aggs)
     moves = pgn.movetext(F.transform("move_lines", lambda x: x["line"]))
     out = grouped.select(
         "source", F.col("record_line_no").alias("line_no"), "ingested_at", "first_line",

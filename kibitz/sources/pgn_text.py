@@ -43,7 +43,7 @@ def record_lines(pgn_records: DataFrame, ingested_at=None) -> DataFrame:
     lines = pgn_records.select(
         "source", "record_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     return lines.select(
-        "source", F.col("record_key").alias("record_line_no"),
+        "source", F.lit(0).cast("long").alias("bucket"), F.col("record_key").alias("record_line_no"),
         (F.col("pos") + 1).cast("long").alias("line_no"),
         pgn.strip_cr(F.col("line")).alias("line"), stamp.alias("ingested_at"))
 

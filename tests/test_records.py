@@ -73,3 +73,9 @@ def test_quarantine_reasons_in_order(spark):
     lines = spark.createDataFrame(rows("f.pgn", a, at(4)), SCHEMA)
     bad = [r.reason for r in records.quarantine(records.record_fields(lines)).orderBy("line_no").collect()]
     assert bad == ["missing_player", "missing_result", "no_moves"]
+
+
+def test_records_are_put_together_where_their_lines_are(spark):
+    plan = records.record_fields(_archive(spark))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "record_line_no" in line]
