@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kibitz.functions.numeric import round_ratio
 from kibitz.operators import detect, players, records
 from kibitz.sources.tables import PGN_LINES_SCHEMA
-from kibitz.streaming.log import VersionLog
+from kibitz.streaming.log import VersionLog, arriving_files
 
 # Raw fields of a kept record, as stored in the log (typed on read).
 RECORD_SCHEMA = ("ingested_at timestamp, source string, line_no long, movetext string, "
@@ -69,10 +69,12 @@ def ingest_new_sources(spark: SparkSession, pgn_lines: DataFrame, root: str) ->
     return True
 
 
-def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Archive lines as a stream of Parquet files; each file holds whole sources."""
-    return (spark.readStream.schema(PGN_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Archive lines as a stream of Parquet files; each file holds whole sources.
+
+    With None for ``files_per_batch``, a batch takes all files that have arrived. Then a source
+    may be spread over many files, if they arrive together."""
+    return arriving_files(spark, landing_dir, PGN_LINES_SCHEMA, files_per_batch)
 
 
 def start_game_ingest(lines_stream: DataFrame, root: str, checkpoint_location: str,

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the Parquet files in ``folder``, by age; None takes all new files at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 class VersionLog:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kibitz.operators import accounts
 from kibitz.sources.tables import ACCOUNT_REPLIES_SCHEMA
-from kibitz.streaming.log import VersionLog
+from kibitz.streaming.log import VersionLog, arriving_files
 
 REPLY_ACCOUNT_SCHEMA = ("batch_id long, attempt int, received_at timestamp, username string, "
                         "name_key string, tos_violation boolean, disabled boolean, title string")
@@ -35,9 +35,8 @@ class StatusStore:
         return accounts.account_status(self.log.rows().drop("version"))
 
 
-def read_replies_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(ACCOUNT_REPLIES_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def read_replies_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return arriving_files(spark, landing_dir, ACCOUNT_REPLIES_SCHEMA, files_per_batch)
 
 
 def start_status_upkeep(replies_stream: DataFrame, root: str, checkpoint_location: str,

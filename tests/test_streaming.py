@@ -76,3 +76,16 @@ def test_metrics_follow_the_games_whoever_added_them(spark):
         metrics.refresh(store)
         assert _metrics_of(store.games()) == sorted(tuple(r) for r in metrics.metrics().collect())
     assert metrics._base() > 0
+
+
+def test_a_source_may_arrive_in_several_files_at_once(spark):
+    parts = _sources(spark)
+    root = tempfile.mkdtemp(prefix="kibitz-spread-")
+    for part in parts:
+        spark.createDataFrame(part, SCHEMA).repartition(3).write.mode("append").parquet(f"{root}/landing")
+        stream = store_mod.read_lines_stream(spark, f"{root}/landing", files_per_batch=None)
+        store_mod.start_game_ingest(stream, f"{root}/store", f"{root}/progress").awaitTermination()
+    every = spark.createDataFrame([r for p in parts for r in p], SCHEMA)
+    store = store_mod.GamesStore(spark, f"{root}/store")
+    assert _games(store.games()) == _games(records.parse_games(every))
+    assert store.quarantine().count() == 1
