@@ -239,6 +239,13 @@ def quarantine(fields: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
+def without_moves(pgn_lines: DataFrame) -> DataFrame:
+    """The lines, those of move text cut to a dot: all that ``quarantine`` needs of a record."""
+    line = pgn.strip_cr(F.col("line"))
+    is_move = pgn.tag_name(line).isNull() & ~pgn.is_blank(line) & ~pgn.is_event_line(line)
+    return pgn_lines.withColumn("line", F.when(is_move, ".").otherwise(F.col("line")))
+
+
 #: The tables that ``games_and_quarantine`` holds, with the columns of each.
 PARSED_TABLES = {"games": GAME_COLUMNS, "quarantine": ["source", "line_no", "reason", "first_line"]}
 

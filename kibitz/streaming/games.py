@@ -32,10 +32,9 @@ class GamesStore:
         """Parses ``lines`` (whole sources) and stores version ``version``: the winning copy
         of every game in them, and their invalid records. One marker, written last, commits
         both; ``mark`` names the batch in it. Safe to repeat for one version."""
-        fields = records.record_fields(lines)
-        winners = records.latest_per_game(records.valid_records(fields), RECORD_PAYLOAD)
+        winners = records.latest_per_game(records.valid_records(records.record_fields(lines)), RECORD_PAYLOAD)
         self.games_log.write(version, winners)
-        self.quarantine_log.write(version, records.quarantine(fields))
+        self.quarantine_log.write(version, records.quarantine(records.record_fields(records.without_moves(lines))))
         done = lines.select("source")
         if mark is not None:
             done = done.unionByName(self.spark.createDataFrame([(mark,)], "source string"))

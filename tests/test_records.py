@@ -79,3 +79,11 @@ def test_records_are_put_together_where_their_lines_are(spark):
     plan = records.record_fields(_archive(spark))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "record_line_no" in line]
+
+
+def test_quarantine_needs_no_move_text(spark):
+    lines = _archive(spark)
+    short = records.without_moves(lines)
+    assert short.where("line LIKE '%clk%'").isEmpty()
+    found = [records.quarantine(records.record_fields(rows)).orderBy("source", "line_no").collect() for rows in (lines, short)]
+    assert found[0] == found[1] != []
