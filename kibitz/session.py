@@ -55,6 +55,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block only."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Queries that end within the block leave no shuffle files behind.
@@ -63,10 +79,35 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     steps needs disk for all of them at once. For writes, whose rows are read back from the
     files written.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield
+
+
+#: Stored bytes that a task reads, or takes from a shuffle, while a table is written.
+TASK_BYTES = 16 << 20
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """Size of the files that ``rows`` are read from; 0 if they are not read from files."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    # Rows that are not read from files have no known size, which Spark states as a huge one.
+    return sum(size for size in sizes if size < 1 << 50)
+
+
+@contextmanager
+def writing(rows: DataFrame) -> Iterator[None]:
+    """``shuffles_freed`` for a write of ``rows``, by tasks that are small enough to keep their
+    rows in memory.
+
+    A task that shuffles text holds all that it has read, several times its stored size, and
+    spills to disk what does not fit.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), stored_bytes(rows) // TASK_BYTES)
+    with shuffles_freed(spark), settings(spark, {
+        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }):
         yield
-    finally:
-        spark.conf.set(setting, before)

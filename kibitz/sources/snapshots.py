@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kibitz.session import shuffles_freed
+from kibitz.session import writing
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -88,7 +88,7 @@ class TableStore:
         """Stores ``rows`` as the table's newest snapshot and reads it back."""
         folder = f"{name}/{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        with shuffles_freed(self.spark):
+        with writing(rows):
             writer.parquet(f"{self.root}/{folder}")
         self._publish(name, folder, rows.schema, made_from)
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
@@ -97,7 +97,7 @@ class TableStore:
         """Stores several tables in one pass: ``by`` names each row's table, ``columns`` those of
         each table."""
         folder = f"{'-and-'.join(columns)}/{uuid.uuid4().hex}"
-        with shuffles_freed(self.spark):
+        with writing(rows):
             rows.write.partitionBy(by).parquet(f"{self.root}/{folder}")
         for name, own in columns.items():
             at, files = _file_system(self.spark, f"{self.root}/{folder}/{by}={name}")

@@ -6,6 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from kibitz import session
 from kibitz.operators import records
 from kibitz.plans import jobs, report_run
 from kibitz.plans.stages import FairPlayStages
@@ -37,6 +38,18 @@ def test_tables_written_together_can_be_empty(spark, tmp_path):
     assert store.find("two", "k").columns == ["b", "a"] and store.read("two").count() == 0
 
 
+def test_tables_are_written_by_small_tasks(spark, tmp_path, monkeypatch):
+    spark.range(10_000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(session, "TASK_BYTES", 1000)
+    with session.writing(rows):
+        assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() > 1
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) > usual
+    assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() == 1
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
+
+
 def test_fingerprint_follows_the_files(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(3).selectExpr("id", "id AS v").write.partitionBy("id").parquet(path)
