@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibitz.functions import pgn
 from kibitz.operators import records
+from kibitz.session import writing
 
 
 def scan_pgn(spark: SparkSession, path: str) -> DataFrame:
@@ -59,18 +60,24 @@ def parse_pgn_files(spark: SparkSession, path: str) -> DataFrame:
     return records.parse_games_from_fields(pgn_record_fields(spark, path))
 
 
-def write_text_files(rows: DataFrame, folder: str, order_by: list[str]) -> str:
+def write_text_files(rows: DataFrame, folder: str, order_by: list[str], with_copies: bool = True) -> str:
     """Writes ``text`` to one file for each value of ``file``, in order, each text ended by a
     line feed. The files go to a new folder within ``folder``, whose path is returned.
+    Without ``with_copies``, rows alike in file and order are one: the least text is written.
 
-    One task writes a file, sorting on disk what does not fit in memory.
+    The text is shuffled once. One task writes a file, sorting on disk what does not fit in memory.
     """
     spark = rows.sparkSession
     target = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
     # A file name that can't be null keeps the writer from sorting again by file alone.
     named = rows.withColumn("file", F.coalesce("file", F.lit("unnamed")))
-    (named.repartition("file").sortWithinPartitions("file", *order_by).select("file", "text")
-     .write.partitionBy("file").text(f"{target}/parts"))
+    order = [*order_by, F.col("text").asc_nulls_last()]
+    placed = named.repartition("file").sortWithinPartitions("file", *order)
+    if not with_copies:
+        place = F.struct(*order_by)
+        placed = placed.withColumn("is_copy", place.eqNullSafe(F.lag(place).over(Window.partitionBy("file").orderBy(*order)))).where("NOT is_copy")
+    with writing(rows):
+        placed.select("file", "text").write.partitionBy("file").text(f"{target}/parts")
 
     hadoop = spark._jvm.org.apache.hadoop.fs
     parts = hadoop.Path(f"{target}/parts")

@@ -65,3 +65,10 @@ def test_published_files_hold_the_same_games(spark, data_root, scratch):
     again = pgn_text.parse_pgn_files(spark, os.path.join(published, folder))
     expected = jobs.parse_games(spark, tables_dir)
     assert sorted(map(str, again.select(*GAME_FIELDS).collect())) == sorted(map(str, expected.select(*GAME_FIELDS).collect()))
+
+
+def test_text_files_can_leave_out_copies(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 2, "y"), ("a", 1, "x"), ("a", 2, "w"), ("b", 1, "z"), ("a", 2, "w")], "file string, line_no long, text string")
+    whole, once = (pgn_text.write_text_files(lines, str(tmp_path), ["line_no"], with_copies=c) for c in (True, False))
+    assert [open(os.path.join(whole, name)).read() for name in "ab"] == ["x\nw\nw\ny\n", "z\n"]
+    assert [open(os.path.join(once, name)).read() for name in "ab"] == ["x\nw\n", "z\n"]
