@@ -97,11 +97,11 @@ def clean_texts(record_texts: DataFrame, games: DataFrame) -> DataFrame:
     """file, position, game_id and text of every game's kept record: one file for each UTC day
     of play, in order of play.
 
-    A day's games are numbered in one task, which sorts on disk what does not fit in memory.
+    A day's games are numbered in one task, without their texts.
     """
-    kept = games.select("source", "line_no", "game_id", "played_at")
     day = F.coalesce(pgn.utc_day(F.col("played_at")).cast("string"), F.lit("undated"))
     in_order = Window.partitionBy("file").orderBy("played_at", "game_id")
-    return (record_texts.select("source", "line_no", "text").join(kept, ["source", "line_no"])
-            .withColumn("file", F.concat(F.lit("clean_"), day, F.lit(".pgn")))
-            .select("file", F.row_number().over(in_order).cast("long").alias("position"), "game_id", "text"))
+    places = games.withColumn("file", F.concat(F.lit("clean_"), day, F.lit(".pgn"))).select(
+        "source", "line_no", "file", F.row_number().over(in_order).cast("long").alias("position"), "game_id")
+    return record_texts.select("source", "line_no", "text").join(places, ["source", "line_no"]).select(
+        "file", "position", "game_id", "text")

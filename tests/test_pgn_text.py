@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from kibitz.operators import records
+from kibitz.operators import archive, records
 from kibitz.plans import jobs
 from kibitz.sources import pgn_text
 from tests.pgn_fixture import SCHEMA, at, game_lines, rows
@@ -72,3 +72,10 @@ def test_text_files_can_leave_out_copies(spark, tmp_path):
     whole, once = (pgn_text.write_text_files(lines, str(tmp_path), ["line_no"], with_copies=c) for c in (True, False))
     assert [open(os.path.join(whole, name)).read() for name in "ab"] == ["x\nw\nw\ny\n", "z\n"]
     assert [open(os.path.join(once, name)).read() for name in "ab"] == ["x\nw\n", "z\n"]
+
+
+def test_games_are_numbered_without_their_texts(spark):
+    texts = spark.createDataFrame([], "source string, line_no long, text string")
+    games = spark.createDataFrame([], "source string, line_no long, game_id string, played_at timestamp")
+    plan = archive.clean_texts(texts, games)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("Join") < plan.index("Window")
