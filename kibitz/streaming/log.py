@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from kibitz.session import writing
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
     """A stream of the Parquet files in ``folder``, by age; None takes all new files at once."""
@@ -44,7 +46,8 @@ class VersionLog:
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Writes one version's rows (replacing a failed earlier attempt at it)."""
-        rows.write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
+        with writing(rows):
+            rows.write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
 
     def commit(self, version: int, items: DataFrame) -> None:
         """Marks a version as done; ``items`` has one string column naming what it covered."""
