@@ -41,9 +41,11 @@ def array_mean(values: Column) -> Column:
 
 def array_stddev(values: Column, mean: Column) -> Column:
     """Sample standard deviation given the mean."""
-    squares = F.aggregate(values, F.lit(0).cast("double"),
-                          lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.sqrt(squares / (F.size(values) - 1))
+    def squares(m: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("double"), lambda acc, x: acc + (x - m) * (x - m))
+
+    # As an array's only element, the mean is worked out once, not again for every value.
+    return F.sqrt(F.transform(F.array(mean), squares)[0] / (F.size(values) - 1))
 
 
 def think_time_mean(times: Column) -> Column:

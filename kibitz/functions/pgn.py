@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ TAG_LINE_PATTERN = r'(?s)^\[([A-Za-z0-9_]+) "(.*)"\]\z'
 # Every game record of an export starts with its Event tag; `[EventDate` does not start one.
 EVENT_PREFIX = '[Event "'
 # Result tokens that may close the move text.
-RESULT_TOKEN_PATTERN = r"(^|\s)(1-0|0-1|1/2-1/2|\*)\z"
+RESULT_TOKENS = ("1-0", "0-1", "1/2-1/2", "*")
+# What `\s` matches.
+WHITE_SPACE = " \t\n\x0b\f\r"
 # Results and the side they name as winner.
 WINNERS = {"1-0": "white", "0-1": "black", "1/2-1/2": "draw"}
 # The title that marks a bot account.
@@ -19,7 +23,7 @@ BOT_TITLE = "BOT"
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return (CRLF exports)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_event_line(line: Column) -> Column:
@@ -42,7 +46,7 @@ def tag_value(line: Column, name: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(r"^\s*\z")
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
 
 
 def lenient_int(value: Column) -> Column:
@@ -104,6 +108,12 @@ def utc_hour(ts: Column) -> Column:
 
 
 def movetext(move_lines: Column) -> Column:
-    """Move lines joined, white space collapsed, the closing result token removed, trimmed."""
-    joined = F.regexp_replace(F.array_join(move_lines, " "), r"\s+", " ")
-    return F.trim(F.regexp_replace(F.trim(joined), RESULT_TOKEN_PATTERN, ""))
+    """Move lines joined, white space collapsed, the closing result token removed, trimmed.
+
+    Move text is most of an archive, so patterns only run over texts that need them.
+    """
+    joined = F.array_join(move_lines, " ")
+    uneven = reduce(Column.__or__, [joined.contains(gap) for gap in ("  ", *WHITE_SPACE[1:])])
+    text = F.trim(F.when(uneven, F.regexp_replace(joined, r"\s+", " ")).otherwise(joined))
+    last = F.substring_index(text, " ", -1)
+    return F.when(last.isin(*RESULT_TOKENS), F.trim(F.substring(text, F.lit(1), F.length(text) - F.length(last)))).otherwise(text)

@@ -123,8 +123,9 @@ def extract_tags(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES)
     ).select("source", F.col("record_line_no").alias("line_no"), "tag", "value")
 
 
-def _last_tag(name: str) -> Column:
-    hit = F.col("tag") == F.lit(name)
+def _last_tag(number: int) -> Column:
+    """The last value of the tag at ``number`` in ``RECORD_TAGS``, counted from 1."""
+    hit = F.col("tag_number") == number
     return F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("line_no")))
 
 
@@ -143,7 +144,9 @@ def record_fields(pgn_lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES
 def fields_of_tagged_lines(lines: DataFrame, with_fingerprint: bool = False) -> DataFrame:
     """The per-record aggregation of ``record_fields`` over lines with tags assigned."""
     is_move = F.col("tag").isNull() & ~pgn.is_blank(F.col("line"))
-    aggs = [_last_tag(tag).alias(column) for tag, column in RECORD_TAGS.items()]
+    # Names are compared once for each line, not for each tag's aggregate.
+    lines = lines.withColumn("tag_number", F.array_position(F.array(*map(F.lit, RECORD_TAGS)), F.col("tag")))
+    aggs = [_last_tag(number).alias(column) for number, column in enumerate(RECORD_TAGS.values(), 1)]
     aggs += [
         F.collect_set(F.col("tag")).alias("tag_names"),
         F.array_sort(F.collect_set(F.when(is_move, F.struct("line_no", "line"))))

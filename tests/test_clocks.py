@@ -43,3 +43,11 @@ def test_fewer_than_two_times_give_zero(spark, readings):
                     for i in range(readings))
     row = _stats(spark, text)
     assert (row.wm, row.ws) == (0.0, 0.0)
+
+
+def test_stddev_works_out_the_mean_once(spark):
+    times = spark.createDataFrame([([2, 4, 9],), ([5, 5],)], "times array<int>")
+    spread = clocks.array_stddev(F.col("times"), F.col("mean"))
+    rows = times.withColumn("mean", clocks.array_mean(F.col("times"))).select(spread.alias("sd")).collect()
+    assert [round(r.sd, 9) for r in rows] == [round(13 ** 0.5, 9), 0.0]
+    assert str(spread).count("mean") == 1

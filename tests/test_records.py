@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from kibitz.functions import pgn
 from kibitz.operators import records
 from tests.pgn_fixture import SCHEMA, at, game_lines, rows
 
@@ -87,3 +88,13 @@ def test_quarantine_needs_no_move_text(spark):
     assert short.where("line LIKE '%clk%'").isEmpty()
     found = [records.quarantine(records.record_fields(rows)).orderBy("source", "line_no").collect() for rows in (lines, short)]
     assert found[0] == found[1] != []
+
+
+def test_move_text_is_cleaned_without_patterns_where_it_is_even(spark):
+    texts = {("1. e4 e5", "2. d4 1-0"): "1. e4 e5 2. d4", (" 1. e4\t e5  ", "*"): "1. e4 e5", ("1/2-1/2",): "",
+             ("1. e4 *1-0",): "1. e4 *1-0", ("1. e4 1-0 0-1",): "1. e4 1-0"}
+    lines = spark.createDataFrame([(list(t), want) for t, want in texts.items()], "lines array<string>, want string")
+    assert [r.got for r in lines.select(pgn.movetext(F.col("lines")).alias("got"), "want").collect()] == [*texts.values()]
+    line = spark.createDataFrame([("a\r\r",), ("\r",), (" \t\r",), ("a",)], "line string")
+    assert [(r[0], r[1]) for r in line.select(pgn.strip_cr(F.col("line")), pgn.is_blank(F.col("line"))).collect()] == [
+        ("a\r", False), ("", True), (" \t", True), ("a", False)]
