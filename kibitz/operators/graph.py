@@ -8,6 +8,11 @@ round at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,36 +34,84 @@ def connected_components(games: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.join(sizes, "component").select("player", "component", "component_size")
 
 
-#: Rows of the state in one file: small graphs need no more files than that.
+#: Rows of the state in one file, and edges that a task joins up at once.
 ROWS_PER_FILE = 1 << 17
 
 
+def _least_reachable(u: np.ndarray, v: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1 the least one that the edges (u, v) connect it with."""
+    labels = np.arange(size)
+    while True:
+        lowest, updated = np.minimum(labels[u], labels[v]), labels.copy()
+        for side in (u, v):
+            np.minimum.at(updated, labels[side], lowest)
+            np.minimum.at(updated, side, lowest)
+        updated = updated[updated]
+        if (updated == labels).all():
+            return labels
+        labels = updated
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges (u, v) that connect the same nodes as those given, v being tied to the least node
+    u of its group. Every ``ROWS_PER_FILE`` edges are joined up by themselves."""
+    def joined(edges: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array([*edges.column(0).chunks, *edges.column(1).chunks]).combine_chunks()
+        coded = ends.dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        names, rank = coded.dictionary.take(order), np.argsort(order.to_numpy())
+        u, v = rank[coded.indices.to_numpy()].reshape(2, -1)
+        least = _least_reachable(u, v, len(names))
+        tied = np.flatnonzero(least != np.arange(len(names)))
+        return pa.RecordBatch.from_arrays([names.take(pa.array(least[tied])), names.take(pa.array(tied))], names=["u", "v"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_PER_FILE:
+            yield joined(pa.Table.from_batches(waiting))
+            waiting, size = [], 0
+    if size:
+        yield joined(pa.Table.from_batches(waiting))
+
+
 def components_of(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """player and component (its least node) for the graph with ``nodes`` (node) and
     ``edges`` (u, v).
 
+    Tasks first join up the edges that they hold. That settles a graph whose edges fit in one
+    task, without the many small queries that rounds take, all of which the Spark driver has to
+    plan and keep track of. In a larger graph it shortens the paths.
+
     Each round every node takes the least label among itself and its neighbours, then
     jumps to its label's label; the number of rounds grows with the logarithm of the
     longest path rather than with the path itself. The labels are stored before the jump, so
     that its join reads plain tables and Spark can split the rows of a label that very many
     nodes share.
     """
-    edges = materialize(edges.select("u", "v"))
+    edges = materialize(edges.select("u", "v").where("u IS NOT NULL AND v IS NOT NULL"))
+    tasks = 1 + edges.count() // ROWS_PER_FILE
+    edges = materialize(edges.coalesce(tasks).mapInArrow(_stars, edges.schema))
+    if tasks == 1:
+        roots = edges.select(F.col("v").alias("node"), F.col("u").alias("root"))
+        return materialize(nodes.select("node").distinct().join(roots, "node", "left")
+                           .select(F.col("node").alias("player"), F.coalesce("root", "node").alias("component")))
+
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
     files = 1 + labels.count() // ROWS_PER_FILE
     both_ways = edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b")))
     for _ in range(max_rounds):
         offers = both_ways.join(labels.select(F.col("node").alias("b"), "label"), "b") \
-            .select(F.col("a").alias("node"), "label").unionByName(labels)
-        lowest = materialize(offers.groupBy("node").agg(F.min("label").alias("label")).coalesce(files))
+            .select(F.col("a").alias("node"), "label", F.lit(None).alias("old")) \
+            .unionByName(labels.withColumn("old", F.col("label")))
+        lowest = materialize(offers.groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old")).coalesce(files))
         jumps = lowest.where("node != label").select(F.col("node").alias("label"), F.col("label").alias("next"))
         updated = materialize(lowest.join(jumps, "label", "left").select(
-            "node", F.coalesce("next", "label").alias("label")).coalesce(files))
-        changed = updated.alias("n").join(labels.alias("o"), "node") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = updated
-        if changed == 0:
+            "node", F.coalesce("next", "label").alias("label"), "old").coalesce(files))
+        labels = updated.select("node", "label")
+        if updated.where("label != old").isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -44,6 +44,32 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def _components(spark, pairs):
+    edges = spark.createDataFrame(pairs, "u string, v string").repartition(6)
+    nodes = spark.createDataFrame([(n,) for n in sorted({n for p in pairs for n in p} | {"alone"})], "node string")
+    return {r.player: r.component for r in graph.components_of(edges, nodes).collect()}
+
+
+#: A chain whose names rise and fall, a triangle and a player tied to themselves.
+TIES = [("h", "b"), ("b", "g"), ("g", "c"), ("c", "f"), ("f", "d"), ("d", "e"), ("s", "t"), ("t", "r"), ("r", "s"), ("x", "x")]
+
+
+def test_a_small_graph_takes_few_jobs(spark):
+    spark.sparkContext.setJobGroup("small-graph", "")
+    try:
+        got = _components(spark, TIES)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {n: least for n, (least, _) in _union_find(TIES, set(got)).items()}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-graph")) <= 15
+
+
+def test_a_graph_of_many_tasks_is_settled_by_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ROWS_PER_FILE", 4)
+    got = _components(spark, TIES)
+    assert got == {n: least for n, (least, _) in _union_find(TIES, set(got)).items()}
+
+
 def _brute_streaks(games):
     by_player = {}
     for gid, w, b, winner, at in games:
